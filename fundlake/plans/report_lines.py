@@ -93,21 +93,27 @@ def candidate_lines(lines: DataFrame, listing: DataFrame, archives: DataFrame |
     return lines.join(F.broadcast(members), ["source_file", "member"], "inner")
 
 
-def bronze_reports(candidates: DataFrame, run_ts: Column) -> DataFrame:
+def bronze_reports(
+    candidates: DataFrame,
+    run_ts: Column,
+    order: tuple[str, ...] = ("archive_period", "line_no", "source_url"),
+) -> DataFrame:
     """One bronze row per fund-day: the first valid line by archive period,
     then line number. ``ingested_at`` = ``run_ts``, ``source_url`` = archive.
     """
     typed = type_lines(classify_lines(candidates)).filter(F.col("status") == "ok")
+    extra = [c for c in order if c not in ("archive_period", "line_no", "source_url")]
     rows = typed.select(
         *REPORT_KEYS,
         "archive_period",
         "line_no",
+        *extra,
         "tp_fundo",
         *REPORT_MEASURES,
         "nr_cotst",
         F.col("source_file").alias("source_url"),
     )
-    first = dedup_by_key(rows, REPORT_KEYS, ["archive_period", "line_no", "source_url"])
+    first = dedup_by_key(rows, REPORT_KEYS, list(order))
     return first.withColumn("ingested_at", run_ts).select(*BRONZE_REPORT_COLUMNS)
 
 

@@ -78,3 +78,39 @@ def rename_dir(spark: SparkSession, src: str, dst: str) -> bool:
     s = jvm.org.apache.hadoop.fs.Path(src)
     fs = s.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+_SHIPPED: dict[int, set[str]] = {}
+
+
+def ship_packages(spark: SparkSession, *packages: str) -> None:
+    """Make Python packages importable by this session's Python workers.
+
+    Code that runs in Python workers (Arrow and pandas batch functions)
+    refers to its own modules by name. Where a package is not installed on
+    the executors, it is zipped once per Spark context and distributed with
+    ``addPyFile``.
+    """
+    import importlib
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    done = _SHIPPED.setdefault(id(sc), set())
+    for name in packages:
+        if name in done:
+            continue
+        mod = importlib.import_module(name)
+        pkg_dir = os.path.dirname(mod.__file__)
+        base = os.path.dirname(pkg_dir)
+        out = os.path.join(tempfile.mkdtemp(prefix="fundlake-py-"), f"{name}.zip")
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+            for d, _dirs, files in os.walk(pkg_dir):
+                if "__pycache__" in d:
+                    continue
+                for f in files:
+                    if f.endswith(".py"):
+                        full = os.path.join(d, f)
+                        zf.write(full, os.path.relpath(full, base))
+        sc.addPyFile(out)
+        done.add(name)
