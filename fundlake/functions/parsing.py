@@ -6,26 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from fundlake.functions.text import _EDGE_SPACE, _col
+from fundlake.functions.text import WHITESPACE, _col
 
-# A plain decimal: optional sign, digits with an optional point, optional
-# exponent. Rejects inf, NaN, thousands separators and suffixes such as 1.5d.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-BR_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def _stripped(c) -> Column:
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def strict_decimal(c, precision: int, scale: int) -> Column:
     """Plain decimal text (no comma) to an exact decimal, else NULL.
 
-    Rounds half away from zero to ``scale``; out-of-range values are NULL.
+    Spark's string-to-decimal cast accepts exactly the plain grammar (sign,
+    digits, optional point, optional exponent) and rejects ``inf``, ``NaN``
+    and suffixes, so no separate pattern check is needed. Rounds half away
+    from zero to ``scale``; out-of-range values are NULL.
     """
-    s = _col(c)
-    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast(DecimalType(precision, scale)))
+    return _col(c).try_cast(DecimalType(precision, scale))
 
 
 def parse_decimal(c, precision: int, scale: int) -> Column:
@@ -43,20 +40,18 @@ def parse_int(c) -> Column:
 
     ``1000.0`` is 1000 and ``-3.9`` is -3; a decimal comma or junk is NULL.
     """
-    s = _stripped(c)
-    as_dec = F.when(s.rlike(PLAIN_DECIMAL), s.try_cast(DecimalType(38, 12)))
-    return as_dec.try_cast(IntegerType())
+    return _stripped(c).try_cast(DecimalType(38, 12)).try_cast(IntegerType())
 
 
 def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
     """A valid calendar date in the exact layout, else NULL (no trimming)."""
     s = _col(c)
-    shape = ISO_DATE if fmt == "yyyy-MM-dd" else None
-    parsed = F.try_to_date(s, fmt)
-    return F.when(s.rlike(shape), parsed) if shape else parsed
+    # The parser is strict about field widths and trailing text; the length
+    # check only rejects values that cannot match cheaply.
+    return F.when(F.length(s) == len(fmt), F.try_to_date(s, fmt))
 
 
 def parse_br_date(c) -> Column:
     """Central-bank dates written ``dd/MM/yyyy``."""
     s = _col(c)
-    return F.when(s.rlike(BR_DATE), F.try_to_date(s, "dd/MM/yyyy"))
+    return F.when(F.length(s) == 10, F.try_to_date(s, "dd/MM/yyyy"))

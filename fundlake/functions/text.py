@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space of any kind: ASCII blanks, tab, CR/LF, no-break
-# space and the other Unicode separators.
-_EDGE_SPACE = r"(?U)^[\s\p{Z}\x{1C}-\x{1F}\x{85}]+|[\s\p{Z}\x{1C}-\x{1F}\x{85}]+$"
+# Surrounding white space of any kind: every character Python's
+# ``str.isspace`` accepts (ASCII blanks, tab, CR/LF, no-break space, the
+# Unicode space separators, line and paragraph separators).
+WHITESPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
 
 # Tokens that pandas-style loaders treat as a missing value.
 NULL_TOKENS = ("", "nan", "NaN", "None", "NA")
@@ -20,10 +21,11 @@ def _col(c) -> Column:
 def strip_key(c) -> Column:
     """Remove surrounding white space of any kind; NULL when nothing remains.
 
-    ``trim`` only removes ASCII spaces, so tabs, carriage returns and
-    no-break spaces would survive it and split one fund into two keys.
+    ``trim`` without a character set only removes ASCII spaces, so tabs,
+    carriage returns and no-break spaces would survive it and split one
+    fund into two keys.
     """
-    s = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    s = F.btrim(_col(c), F.lit(WHITESPACE))
     return F.when(F.length(s) > 0, s)
 
 

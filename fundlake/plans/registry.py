@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
-from fundlake.functions.parsing import parse_date, strict_decimal
-from fundlake.functions.text import blank_to_null, strip_key
+from fundlake.functions.text import NULL_TOKENS, WHITESPACE
 from fundlake.operators.merges import upsert_scd1
 from fundlake.schemas import (
     REGISTRY_COLUMNS,
@@ -18,6 +17,26 @@ from fundlake.schemas import (
 )
 
 
+def _q(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+
+
+def _blank_to_null_sql(c: str) -> str:
+    return f"CASE WHEN {_q(c)} IN ({_TOKENS_SQL}) THEN NULL ELSE {_q(c)} END"
+
+
+def _typed_sql(c: str) -> str:
+    if c in REGISTRY_DATE_COLUMNS:
+        return f"CASE WHEN length({_q(c)}) = 10 THEN try_to_date({_q(c)}, 'yyyy-MM-dd') END"
+    if c in REGISTRY_DECIMAL_COLUMNS:
+        p, sc = REGISTRY_DECIMAL_COLUMNS[c]
+        return f"try_cast({_q(c)} AS DECIMAL({p},{sc}))"
+    return _q(c)
+
+
 def map_registry_columns(df: DataFrame, keep: tuple[str, ...] = ("source_file", "line_ordinal")) -> DataFrame:
     """Upper-case registry headers to their lower-case names.
 
@@ -25,47 +44,36 @@ def map_registry_columns(df: DataFrame, keep: tuple[str, ...] = ("source_file",
     missing; exact blank tokens become NULL (no trimming, case kept).
     """
     by_upper = {c.upper(): c for c in df.columns}
-    cols = [F.col(c) for c in keep if c in df.columns]
+    exprs = [_q(c) for c in keep if c in df.columns]
     for name in REGISTRY_COLUMNS:
         src = by_upper.get(name.upper())
         if src is not None:
-            cols.append(blank_to_null(F.col(src)).alias(name))
-    return df.select(*cols)
+            exprs.append(f"{_blank_to_null_sql(src)} AS {_q(name)}")
+    return df.selectExpr(*exprs)
 
 
 def clean_snapshot_rows(lines: DataFrame) -> DataFrame:
     """Stripped keys, blank keys dropped, blank tokens NULL in every column."""
     present = [c for c in REGISTRY_COLUMNS if c in lines.columns]
-    others = [c for c in lines.columns if c not in present]
-    out = lines.select(
-        *others,
-        *[
-            (strip_key(blank_to_null(c)) if c == "cnpj_fundo" else blank_to_null(c)).alias(c)
-            for c in present
-        ],
-    )
-    return out.filter(F.col("cnpj_fundo").isNotNull())
-
-
-def _typed_column(c: str) -> Column:
-    if c in REGISTRY_DATE_COLUMNS:
-        return parse_date(c)
-    if c in REGISTRY_DECIMAL_COLUMNS:
-        return strict_decimal(F.col(c), *REGISTRY_DECIMAL_COLUMNS[c])
-    return F.col(c)
+    others = [_q(c) for c in lines.columns if c not in present]
+    exprs = []
+    for c in present:
+        e = _blank_to_null_sql(c)
+        if c == "cnpj_fundo":
+            ws = WHITESPACE.replace("\\", "\\\\").replace("'", "\\'")
+            e = f"nullif(btrim({e}, '{ws}'), '')"
+        exprs.append(f"{e} AS {_q(c)}")
+    return lines.selectExpr(*others, *exprs).filter(F.col("cnpj_fundo").isNotNull())
 
 
 def bad_value_count(rows: DataFrame) -> Column:
     """Per row: how many present values fail their date or number type."""
     checks = [
-        F.when(F.col(c).isNotNull() & _typed_column(c).isNull(), 1).otherwise(0)
+        f"CASE WHEN {_q(c)} IS NOT NULL AND ({_typed_sql(c)}) IS NULL THEN 1 ELSE 0 END"
         for c in (*REGISTRY_DATE_COLUMNS, *REGISTRY_DECIMAL_COLUMNS)
         if c in rows.columns
     ]
-    total = checks[0]
-    for c in checks[1:]:
-        total = total + c
-    return total
+    return F.expr(" + ".join(checks))
 
 
 def snapshot_status(rows: DataFrame, batch_col: str = "snapshot_date") -> DataFrame:
@@ -81,8 +89,9 @@ def snapshot_status(rows: DataFrame, batch_col: str = "snapshot_date") -> DataFr
 
 
 def type_registry(rows: DataFrame) -> DataFrame:
-    keep = [c for c in rows.columns if c not in REGISTRY_COLUMNS]
-    return rows.select(*keep, *[_typed_column(c).alias(c) for c in REGISTRY_COLUMNS if c in rows.columns])
+    keep = [_q(c) for c in rows.columns if c not in REGISTRY_COLUMNS]
+    typed = [f"{_typed_sql(c)} AS {_q(c)}" for c in REGISTRY_COLUMNS if c in rows.columns]
+    return rows.selectExpr(*keep, *typed)
 
 
 def apply_snapshots(
