@@ -87,7 +87,8 @@ def archive_load_status(spark: SparkSession, root: str, p: RunParams = DEFAULT_R
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Bronze constraints checked on every typed line of every readable archive."""
-    batch = report_lines.typed_batch(_all_candidates(spark, root))
+    # A line landed twice is still one line of its archive.
+    batch = report_lines.typed_batch(report_lines.distinct_lines(_all_candidates(spark, root)))
     return constraints(
         batch,
         REPORT_KEYS,
