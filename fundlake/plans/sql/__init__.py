@@ -1,4 +1,4 @@
-"""Reference SQL (standard SQL over the landed tables as views) stating what
+"""Expected-result SQL (standard SQL over the landed tables as views) stating what
 some queries return; tests compare the Spark jobs with it."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Column names and types of the stored tables (the data contract)."""
+"""Column names and types of the stored tables (their fixed layout)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs over the smallest landed tables: reference SQL and equality laws."""
+"""Jobs over the smallest landed tables: expected-result SQL and equality laws."""
 
 import datetime as dt
 import os
@@ -34,7 +34,7 @@ def _rows(df, cols=None):
         ("eligible_fund_count", reports.eligible_fund_count),
     ],
 )
-def test_matches_reference_sql(spark, small_root, name, job):
+def test_matches_expected_sql(spark, small_root, name, job):
     df = job(spark, small_root)
     want = sorted(tuple(r) for r in _duck(small_root).execute(sql.load(name)).fetchall())
     assert _rows(df) == want
