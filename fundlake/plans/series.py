@@ -121,7 +121,10 @@ def ingest_series(
 
 
 def empty_series_table(spark) -> DataFrame:
-    return spark.createDataFrame([], BRONZE_SERIES_SCHEMA)
+    """An empty bronze series table the optimizer can see is empty, so joins
+    against it are removed from the plan instead of shuffled."""
+    cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in BRONZE_SERIES_SCHEMA.fields)
+    return spark.sql(f"SELECT {cols}").where(F.lit(False))
 
 
 def series_gap_report(stored: DataFrame, catalog: DataFrame) -> DataFrame:
