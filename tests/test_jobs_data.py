@@ -117,3 +117,21 @@ def test_outflow_classifier_beats_majority_on_held_out(spark, data_dir):
     ).first()
     assert agg.n > 0
     assert agg.acc >= max(agg.pos, 1 - agg.pos) - 0.02
+
+
+def test_approx_quantiles_within_rank_tolerance(spark, small_root):
+    got = {r.tp_fundo: r for r in reports.approx_return_quantiles(spark, small_root).collect()}
+    fd = reports.build_fundo_diario(spark, small_root).filter(F.col("rentabilidade_diaria_pct").isNotNull())
+    values = {}
+    for r in fd.select("tp_fundo", F.col("rentabilidade_diaria_pct").cast("double").alias("v")).collect():
+        values.setdefault(r.tp_fundo, []).append(r.v)
+    assert set(got) == set(values)
+    for tp, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[tp].n_rows == n
+        for q, col in [(0.01, "p01"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.99, "p99")]:
+            v = getattr(got[tp], col)
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert ranks, f"{tp} {col} is not a value of the group"
+            assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
