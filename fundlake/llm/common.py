@@ -46,14 +46,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about :data:`SLICE_BYTES` of text."""
+def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``size`` bytes of text."""
     if not batch.num_rows:
         return
     _, at = text_bytes(batch.column(text))
     start = 0
     while start < batch.num_rows:
-        end = int(np.searchsorted(at, at[start] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(at, at[start] + size, "right")) - 1
         end = min(max(end, start + 1), batch.num_rows)
         yield batch.slice(start, end - start)
         start = end

@@ -21,19 +21,20 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlake.llm.common import prepare_workers, table
+from fundlake.llm.common import prepare_workers, slices, table
 from fundlake.session import new_work_dir
 
 #: Documents whose ids train the dictionary, and the dictionary's largest size.
@@ -41,52 +42,65 @@ DICTIONARY_DOCUMENTS = 2000
 DICTIONARY_BYTES = 64 * 1024
 #: Ids of one document that enter the training.
 DICTIONARY_IDS = 4096
-#: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers from one task to the next.
+REMEMBERED_WORDS = 500_000
+#: Text bytes whose words are looked up together.
+ENCODED_BYTES = 8 << 20
 
 INDEX = "doc_id long, file string, offset long, length long, n_tokens long, start_in_file long, part int, dictionary_hash string"
-_LONE = re.compile(r"\s\s|^\s|\s$")
+_WHITE = r"[\s\x0B\x{85}\pZ]"
 
 
 class WordEncoder:
-    """Encodes whole texts by remembering the ids of words seen before.
+    """Encodes many texts at once, tokenizing each distinct word only once.
 
-    Byte-level BPE never merges across the start of a word, so where every
-    white space stands alone, a text's ids are those of its words in turn.
-    Other texts go to the tokenizer whole.
+    Byte-level BPE never merges across a space that starts a word, so where
+    every white space stands alone, a text's ids are those of its words in
+    turn. Texts with other white space go to the tokenizer whole.
     """
 
-    def __init__(self, path: str, dtype: str):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.dtype = Tokenizer.from_file(path), dtype
-        self.first, self.later = _Remembered(self, ""), _Remembered(self, " ")
-        self.newline = self.ids("\n")
-
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if not text or _LONE.search(text):
-            return self.ids(text) if text else b""
-        out = []
-        for line in text.split("\n"):
-            words = line.split(" ")
-            out.append(self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:])))
-        for known in (self.first, self.later):
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-        return self.newline.join(out)
-
-
-class _Remembered(dict):
-    def __init__(self, encoder: WordEncoder, before: str):
-        self.encoder, self.before = encoder, before
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.encoder.ids(self.before + word)
-        return ids
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _of_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word with a space before it."""
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._ids([" " + words[i] for i in new])):
+            found[i] = ids
+            if len(self.known) < REMEMBERED_WORDS:
+                self.known[words[i]] = ids
+        return found
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, f"{_WHITE}{_WHITE}|^{_WHITE}|{_WHITE}$")
+        pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        first = np.asarray(pieces.offsets)[:-1] - pieces.offsets[0].as_py()
+        words = pieces.flatten().dictionary_encode()
+        # A text's first piece has no space before it, so it gets an entry of its own.
+        openings = pc.if_else(whole, texts, pieces.flatten().take(pa.array(first)))
+        entries = self._of_words(words.dictionary.to_pylist()) + self._ids(openings.to_pylist())
+        entry = np.array(words.indices)
+        entry[first] = len(words.dictionary) + np.arange(len(first))
+        length = np.array(list(map(len, entries)))
+        start = np.cumsum(length) - length
+        ends = np.cumsum(length[entry])
+        begins = ends - length[entry]
+        ids = np.concatenate(entries)[np.arange(ends[-1]) + np.repeat(start[entry] - begins, length[entry])]
+        return np.split(ids, begins[first[1:]])
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder that a Python worker keeps for all its tasks."""
+    return WordEncoder(path)
 
 
 def train_dictionary(documents: DataFrame, tokenizer_path: str, dtype: str) -> bytes:
@@ -98,10 +112,9 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, dtype: str) -> b
     texts = documents.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path, dtype)
-        most = DICTIONARY_IDS * np.dtype(dtype).itemsize
-        for batch in batches:
-            yield pa.record_batch({"ids": pa.array([encoder.encode(t.as_py() or "")[:most] for t in batch["text"]], pa.binary())})
+        encoder = worker_encoder(tokenizer_path)
+        for batch in (part for b in batches for part in slices(b, size=ENCODED_BYTES)):
+            yield pa.record_batch({"ids": pa.array([ids[:DICTIONARY_IDS].astype(dtype).tobytes() for ids in encoder.encode(batch["text"])], pa.binary())})
 
     samples = [bytes(r.ids) for r in texts.mapInArrow(encode, "ids binary").limit(DICTIONARY_DOCUMENTS).collect() if r.ids]
     try:
@@ -130,22 +143,20 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        encoder = WordEncoder(tokenizer_path, dtype)
+        encoder = worker_encoder(tokenizer_path)
         compressor = _compressor(dictionary)
         end = np.array([end_id], dtype).tobytes()
         store, folder = fs.FileSystem.from_uri(path)
         store.create_dir(f"{folder}/data", recursive=True)
         name, offset, start = f"{part:06d}-{uuid.uuid4().hex}.bin", 0, 0
         with store.open_output_stream(f"{folder}/data/{name}") as out:
-            for batch in batches:
+            for batch in (piece for b in batches for piece in slices(b, size=ENCODED_BYTES)):
                 rows = []
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    ids = encoder.encode(text.as_py() or "") + end
-                    frame = compressor.compress(ids)
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                    frame = compressor.compress(ids.astype(dtype).tobytes() + end)
                     out.write(frame)
-                    n = len(ids) // np.dtype(dtype).itemsize
-                    rows.append((doc_id.as_py(), name, offset, len(frame), n, start, part, digest))
-                    offset, start = offset + len(frame), start + n
+                    rows.append((doc_id, name, offset, len(frame), len(ids) + 1, start, part, digest))
+                    offset, start = offset + len(frame), start + len(ids) + 1
                 yield _rows(rows, ("doc_id", "file", "offset", "length", "n_tokens", "start_in_file", "part", "dictionary_hash"), (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string()))
 
     ordered = documents.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
