@@ -23,6 +23,7 @@ import hashlib
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,9 +44,9 @@ DICTIONARY_BYTES = 64 * 1024
 #: Ids of one document that enter the training.
 DICTIONARY_IDS = 4096
 #: Words whose ids a worker remembers from one task to the next.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 #: Text bytes whose words are looked up together.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 INDEX = "doc_id long, file string, offset long, length long, n_tokens long, start_in_file long, part int, dictionary_hash string"
 _WHITE = r"[\s\x0B\x{85}\pZ]"
@@ -64,15 +65,20 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.model = self.tokenizer.model
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _of_words(self, words: list[str]) -> list[np.ndarray]:
+    def _of_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word with a space before it."""
         found = list(map(self.known.get, words))
         new = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(new, self._ids([" " + words[i] for i in new])):
+        # Plain letters are one piece of the byte-level split, so they need only its merges.
+        plain = [i for i in new if words[i].isascii() and words[i].isalpha()]
+        other = [i for i in new if not (words[i].isascii() and words[i].isalpha())]
+        merged = [array("I", [t.id for t in self.model.tokenize("Ġ" + words[i])]).tobytes() for i in plain]
+        for i, ids in zip(plain + other, merged + self._ids([" " + words[i] for i in other])):
             found[i] = ids
             if len(self.known) < REMEMBERED_WORDS:
                 self.known[words[i]] = ids
@@ -89,11 +95,11 @@ class WordEncoder:
         entries = self._of_words(words.dictionary.to_pylist()) + self._ids(openings.to_pylist())
         entry = np.array(words.indices)
         entry[first] = len(words.dictionary) + np.arange(len(first))
-        length = np.array(list(map(len, entries)))
+        length = np.array(list(map(len, entries))) // 4
         start = np.cumsum(length) - length
         ends = np.cumsum(length[entry])
         begins = ends - length[entry]
-        ids = np.concatenate(entries)[np.arange(ends[-1]) + np.repeat(start[entry] - begins, length[entry])]
+        ids = np.frombuffer(b"".join(entries), np.uint32)[np.arange(ends[-1]) + np.repeat(start[entry] - begins, length[entry])]
         return np.split(ids, begins[first[1:]])
 
 
