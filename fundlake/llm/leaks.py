@@ -21,9 +21,11 @@ from fundlake.llm.shingles import words
 
 #: Words of half a passage. Passages are two halves long and overlap by one.
 HALF = 12
-FEATURES = 1 << 14
-SKETCH_ROWS, RANK = 64, 48
-COSINE = 0.4
+FEATURES = 1 << 13
+SKETCH_ROWS, RANK = 192, 128
+COSINE = 0.6
+#: Share of a candidate's words that passage and item must have in common at all.
+SHARED = 0.6
 COVERED, ANSWER_COVERED = 0.7, 0.5
 
 
@@ -123,6 +125,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, space, vectors, items, answers, ids = shared.value
+        lengths = np.array(list(map(len, items)))
+        member = np.zeros((len(items), FEATURES), bool)
+        for row, item in zip(member, items):
+            row[vocabulary.find(np.array(item, np.uint64))[1]] = True
         for batch in (part for b in batches for part in slices(b)):
             word, first = words(*text_bytes(batch["text"]))
             _, start = _halves(first)
@@ -138,6 +144,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 latent[:-1][inner] += latent[1:][inner]
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
                 passage, item = np.nonzero(latent[:-1] @ vectors.T >= COSINE)
+                begin = np.searchsorted(half, passage)
+                size = np.searchsorted(half, passage + 1 + inner[passage]) - begin
+                each = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+                hits = np.bincount(np.repeat(np.arange(len(size)), size), member[np.repeat(item, size), feature[each]], len(size))
+                likely = hits >= SHARED * np.minimum(size, COVERED * lengths[item])
+                passage, item = passage[likely], item[likely]
                 text = np.searchsorted(start, passage, "right") - 1
                 for p, k, t in zip(passage.tolist(), item.tolist(), text.tolist()):
                     if (t, k) in found:
