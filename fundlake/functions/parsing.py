@@ -40,7 +40,9 @@ def parse_int(c) -> Column:
 
     ``1000.0`` is 1000 and ``-3.9`` is -3; a decimal comma or junk is NULL.
     """
-    return _stripped(c).try_cast(DecimalType(38, 12)).try_cast(IntegerType())
+    # Places beyond the decimal's scale are cut off here, as the cast would round them.
+    cut = F.regexp_replace(_stripped(c), r"^([+-]?[0-9]*\.[0-9]{12})[0-9]+$", "$1")
+    return cut.try_cast(DecimalType(38, 12)).try_cast(IntegerType())
 
 
 def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:

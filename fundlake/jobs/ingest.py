@@ -18,7 +18,7 @@ from fundlake.plans import funds, registry, report_lines, series
 from fundlake.quality.checks import check_constraints as constraints
 from fundlake.schemas import REPORT_KEYS
 from fundlake.session import new_work_dir
-from fundlake.sinks.tables import replace_partitions, scan_table
+from fundlake.sinks.tables import replace_partitions, scan_table, table_or_none
 from fundlake.sinks.tables import write_partitioned as write_by_year
 from fundlake.sources import landing
 from fundlake.sources.archives import archive_contents, select_archives as flag_archives
@@ -152,9 +152,14 @@ def refresh_informe(spark: SparkSession, path: str, source: DataFrame, lookback_
     """Incremental refresh of a stored, year-partitioned silver fund-day table.
 
     Only the year partitions the replaced rows fall in are rewritten, and
-    they are staged before the stored folders are swapped.
+    they are staged before the stored folders are swapped. A missing or
+    empty target takes the whole source.
     """
-    target = spark.read.parquet(path).drop("year")
+    stored = table_or_none(spark, path)
+    if stored is None or stored.isEmpty():
+        write_by_year(source, path, "dt_comptc", mode="full")
+        return
+    target = stored.drop("year")
     _, delta = incremental_replace(target, source, REPORT_KEYS, "dt_comptc", lookback_days)
     # Target rows of the touched years that the delta does not replace.
     touched = delta.select(F.year("dt_comptc").alias("year")).distinct()

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.session import new_work_dir, path_exists, remove_own_dir
+from fundlake.session import new_work_dir, remove_own_dir
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -27,11 +28,11 @@ def write_partitioned(df: DataFrame, path: str, date_col: str, mode: str = "repl
 
     ``mode="replace"`` overwrites only the year partitions present in ``df``
     (dynamic partition overwrite); ``"append"`` adds files; ``"full"``
-    rewrites the whole table. Rows are clustered by year before the write so
-    each task writes few files.
+    rewrites the whole table. Rows are rebalanced by year before the write:
+    small years share a task and a large one is split over several.
     """
     out = with_year(df, date_col, year_col) if year_col not in df.columns else df
-    out = out.repartition(year_col)
+    out = out.hint("rebalance", year_col)
     w = out.write.partitionBy(year_col)
     if mode == "append":
         w.mode("append").parquet(path)
@@ -46,12 +47,15 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, date_col:
 
     ``df`` may be computed from the table at ``path`` itself: it is written
     to a staging folder first, because overwriting a path that is being read
-    would destroy the input mid-write.
+    would destroy the input mid-write. Without rows nothing changes.
     """
     stage = new_work_dir(spark, "stage")
     try:
-        write_partitioned(df, stage, date_col, mode="full", year_col=year_col)
-        staged = spark.read.parquet(stage)
+        out = df if year_col in df.columns else with_year(df, date_col, year_col)
+        write_partitioned(out, stage, date_col, mode="full", year_col=year_col)
+        staged = spark.read.schema(out.schema).parquet(stage)
+        if staged.isEmpty():
+            return
         write_partitioned(staged, path, date_col, mode="replace", year_col=year_col)
     finally:
         remove_own_dir(spark, stage)
@@ -86,4 +90,10 @@ def scan_table(
 
 
 def table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    """The stored table, or None if there is none yet or it holds no files."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
