@@ -154,5 +154,6 @@ def test_personal_data_by_plain_rules(spark):
     texts = ["é mail a.b@c.example.org_d@e.fr now", "at 10.0.0.255 not 10.0.0.256", "card 4111 1111 1111 1111, 4111 1111 1111 1112", "call +1 (017) 555-7713.", None, "9" * 30_000]
     rows = {r.doc_id: r for r in personal.find_personal_data(_documents(spark, texts)).collect()}
     spans = [rows[i].spans for i in range(6)]
-    assert spans[:5] == ["email:7:24,email:24:31", "ip:3:13", "card:5:24", "phone:5:22", ""]
+    # The second card number fails its check, so it is no card, but the trees report it as a number.
+    assert spans[:5] == ["email:7:24,email:24:31", "ip:3:13", "card:5:24,number:26:45", "phone:5:22", ""]
     assert [(rows[i].n_email, rows[i].n_ip, rows[i].n_card, rows[i].n_phone) for i in range(6)] == [(2, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
