@@ -4,7 +4,7 @@ All functions return :class:`pyspark.sql.Column` built from Spark built-ins,
 so they stay inside whole-stage code generation.
 """
 
-from fundlake.functions.text import blank_to_null, is_blank, strip_key
+from fundlake.functions.text import is_blank, strip_key
 from fundlake.functions.parsing import (
     parse_br_date,
     parse_date,
@@ -22,11 +22,10 @@ from fundlake.functions.decimal_math import (
     real_rate,
     safe_return,
 )
-from fundlake.functions.calendar import month_start, previous_month, label_missing
+from fundlake.functions.calendar import month_start, label_missing
 
 __all__ = [
     "annualize_rate",
-    "blank_to_null",
     "div_round",
     "exact_mean",
     "excess_return",
@@ -39,7 +38,6 @@ __all__ = [
     "parse_decimal",
     "parse_int",
     "pct_change",
-    "previous_month",
     "real_rate",
     "safe_return",
     "strict_decimal",

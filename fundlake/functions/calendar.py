@@ -16,10 +16,5 @@ def month_start(c) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def previous_month(c) -> Column:
-    """First day of the month before, i.e. the last complete month."""
-    return F.add_months(F.trunc(_col(c), "month"), -1)
-
-
 def label_missing(c, label: str = MISSING_MANAGER) -> Column:
     return F.coalesce(_col(c), F.lit(label))

@@ -32,9 +32,3 @@ def strip_key(c) -> Column:
 def is_blank(c) -> Column:
     """True when the value is NULL, empty or only white space."""
     return strip_key(c).isNull()
-
-
-def blank_to_null(c, tokens=NULL_TOKENS) -> Column:
-    """Exact missing-value tokens become NULL; other text is unchanged."""
-    col = _col(c)
-    return F.when(~col.isin(*tokens), col)

@@ -75,7 +75,8 @@ def outflow_examples(fm: DataFrame) -> DataFrame:
         F.coalesce(F.log1p(F.abs(flow)), F.lit(0.0)).alias("flow_mag"),
         F.coalesce(F.log1p(F.abs(F.col("vl_patrim_liq_medio").cast("double"))), F.lit(0.0)).alias("log_pl"),
         F.coalesce(F.log1p(F.col("nr_cotst_medio").cast("double")), F.lit(0.0)).alias("log_holders"),
-        F.col("meses_com_dados").cast("double").alias("months"),
+        # Months reported so far: the stored count includes later ones.
+        F.row_number().over(w).cast("double").alias("months"),
         F.coalesce(F.col("taxa_anual_bcb").cast("double"), F.lit(0.0)).alias("rate"),
         F.coalesce(F.col("acumulado_12m_ipca").cast("double"), F.lit(0.0)).alias("infl"),
         F.coalesce(F.col("alpha_selic").cast("double"), F.lit(0.0)).alias("alpha"),

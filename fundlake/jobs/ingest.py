@@ -28,8 +28,7 @@ from fundlake.sources.archives import archive_contents, select_archives as flag_
 
 def validate_reports(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct landed line with its status; rejects are the quarantine."""
-    ok, rejects = report_lines.validate_reports(landing.report_lines(spark, root))
-    return ok.unionByName(rejects)
+    return report_lines.validate_reports(landing.report_lines(spark, root))
 
 
 def parse_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -195,11 +194,6 @@ def upsert_scd1(spark: SparkSession, root: str) -> DataFrame:
 # Series --------------------------------------------------------------------------
 
 
-def ingest_series_observations(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze series after a load from an empty store (one long table)."""
-    return layers.bronze_series(spark, root)
-
-
 def series_load_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Ranges to fetch on 2026-01-10 after a load as of 2025-06-30 whose FX
     rows were then removed."""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from fundlake.jobs import layers
 from fundlake.plans import dashboards as D
-from fundlake.plans import funds, macro, series
+from fundlake.plans import funds, macro, profiles, registry, report_lines, series
+from fundlake.session import new_work_dir
+from fundlake.sinks.tables import overwrite_table
 from fundlake.sources import landing
 
 # Macro models ------------------------------------------------------------------
@@ -167,6 +169,48 @@ def registry_report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return funds.registry_report_reconciliation(build_informe_diario(spark, root), layers.bronze_registry(spark, root))
 
 
+def registry_report_reconciliation_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the gap between reporting and registered funds over time."""
+    return funds.registry_gaps_by_month(build_informe_diario(spark, root), layers.bronze_registry(spark, root))
+
+
+def registry_history(spark: SparkSession, root: str) -> DataFrame:
+    """Registry entries as dated versions, to look them up as of any day."""
+    return registry.registry_history(landing.registry_lines(spark, root))
+
+
+def restated_fund_months(spark: SparkSession, root: str) -> DataFrame:
+    """Fund-months whose return would differ if corrected prices counted."""
+    return report_lines.restated_fund_months(landing.report_lines(spark, root), landing.archive_listing(spark, root), layers.expected(spark))
+
+
+def alpha_selic_by_manager_month(spark: SparkSession, root: str) -> DataFrame:
+    return D.alpha_by_manager_month(build_fundo_mensal(spark, root))
+
+
+def fund_flow_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """Whether net flows keep their sign from one month to the next."""
+    return profiles.flow_persistence(build_fundo_mensal(spark, root))
+
+
+def fund_risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, drawdown and alpha per unit of risk of eligible funds."""
+    return profiles.risk_profile(D.filter_eligible(build_fundo_mensal(spark, root)))
+
+
+def fund_fx_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """How eligible funds' returns move with the exchange rate."""
+    return profiles.fx_sensitivity(D.filter_eligible(build_fundo_mensal(spark, root)), build_macro_mensal(spark, root))
+
+
+def dashboards_from_stored_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Write the two monthly gold tables, then compute every card from them."""
+    macro_path, fund_path = new_work_dir(spark, "macro_mensal"), new_work_dir(spark, "fundo_mensal")
+    overwrite_table(build_macro_mensal(spark, root), macro_path)
+    overwrite_table(build_fundo_mensal(spark, root), fund_path)
+    return D.card_measures(D.all_cards(spark.read.parquet(macro_path), spark.read.parquet(fund_path)))
+
+
 def approx_distinct_funds_by_month(spark: SparkSession, root: str) -> DataFrame:
     return D.approx_distinct_funds_by_month(build_informe_diario(spark, root))
 

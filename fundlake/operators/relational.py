@@ -1,4 +1,4 @@
-"""Relational operators: keyed dedup, resampling, rollups, joins, top-k."""
+"""Relational operators: keyed dedup, rollups, joins, top-k."""
 
 from __future__ import annotations
 
@@ -34,22 +34,6 @@ def dedup_by_key(
     )
 
 
-def resample_monthly(df: DataFrame, date_col: str, aggs: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:
-    """Group rows into calendar months (``date`` = month start)."""
-    return df.groupBy(*by, month_start(date_col).alias("date")).agg(
-        *[c.alias(n) for n, c in aggs.items()]
-    )
-
-
-def count_active_periods(df: DataFrame, key: str, date_col: str, out: str = "n_months") -> DataFrame:
-    """Exact number of distinct months each key has rows in."""
-    return (
-        df.select(key, month_start(date_col).alias("__m"))
-        .groupBy(key)
-        .agg(F.count_distinct("__m").alias(out))
-    )
-
-
 def rollup_entity_month(df: DataFrame, key: str, date_col: str, out_date: str = "ano_mes") -> DataFrame:
     """Per entity and month: greatest type, opening and closing price,
     summed net flow, mean net assets and mean holders (NULLs skipped)."""

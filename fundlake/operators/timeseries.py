@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -17,12 +17,6 @@ def _window(partition_by: Sequence[str], order: str):
     return Window.partitionBy(*partition_by).orderBy(order) if partition_by else w
 
 
-def warmup_mask(df: DataFrame, metric: str, order: str, n: int = 12, partition_by: Sequence[str] = ()) -> DataFrame:
-    """NULL out ``metric`` on each partition's first ``n - 1`` rows."""
-    rn = F.row_number().over(_window(partition_by, order))
-    return df.withColumn(metric, F.when(rn >= n, F.col(metric)))
-
-
 def rolling_compound(
     value: str,
     order: str,
@@ -59,13 +53,3 @@ def pct_change(value: str, order: str, partition_by: Sequence[str] = (), scale:
 def previous_value(value: str, order: str, partition_by: Sequence[str]) -> Column:
     """The previous row's value across gaps; a NULL predecessor is not skipped."""
     return F.lag(value).over(_window(partition_by, order))
-
-
-def period_endpoints(df: DataFrame, value: str, order: str, partition_by: Sequence[str]) -> DataFrame:
-    """First and last ``value`` of each partition by ``order``, NULLs kept."""
-    w = Window.partitionBy(*partition_by).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    return df.withColumn(f"{value}_first", F.first(value).over(w)).withColumn(
-        f"{value}_last", F.last(value).over(w)
-    )

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 
 from fundlake.functions.calendar import label_missing, month_start
 from fundlake.functions.decimal_math import div_round, exact_mean
-from fundlake.operators.relational import top_k
+from fundlake.operators.relational import top_k, union_batches
 
 MIN_MONTHS = 6
 BAND = (-100, 500)
@@ -159,6 +159,17 @@ def top_managers(fm: DataFrame, k: int = 10, min_funds: int = 2) -> DataFrame:
     return top_k(g, k, [F.col("alpha_selic_medio").desc(), F.col("gestor").asc()])
 
 
+def alpha_by_manager_month(fm: DataFrame, min_funds: int = 2) -> DataFrame:
+    """Mean alpha per manager and month, for the managers that
+    :func:`top_managers` ranks; they keep months in which one fund reports."""
+    rows = eligible(fm).filter(F.col("alpha_selic").isNotNull() & F.col("gestor").isNotNull())
+    ranked = rows.groupBy("gestor").agg(F.count_distinct("cnpj_fundo").alias("funds")).filter(F.col("funds") >= min_funds)
+    months = rows.groupBy("gestor", "ano_mes").agg(
+        F.count_distinct("cnpj_fundo").alias("qtd_fundos"), exact_mean("alpha_selic", 4, 6).cast(DecimalType(20, 4)).alias("alpha_selic_medio")
+    )
+    return months.join(ranked, "gestor", "left_semi")
+
+
 def _market_vs(fm: DataFrame, bench: str, out: str) -> DataFrame:
     return (
         eligible(fm)
@@ -204,6 +215,41 @@ def filtered_fund_months(fm: DataFrame, fund_type: str, period: tuple[dt.date, d
     )
 
 
+def all_cards(macro: DataFrame, fm: DataFrame) -> dict[str, DataFrame]:
+    """Every dashboard card over the stored monthly macro and fund-month tables."""
+    by_type = alpha_selic_by_type(fm)
+    return {
+        "real_rate_history": real_rate_history(macro),
+        "rate_vs_inflation": rate_vs_inflation(macro),
+        "fx_monthly": fx_monthly(macro),
+        "assets_by_type": assets_by_type(fm),
+        "net_flow_by_month": net_flow_by_month(fm),
+        "holders_by_type": holders_by_type(fm),
+        "eligible_fund_count": eligible_fund_count(fm),
+        "top_fund_returns": top_fund_returns(fm),
+        "alpha_selic_by_type": by_type,
+        "alpha_selic_by_category": by_type,
+        "alpha_ipca_by_type": alpha_ipca_by_type(fm),
+        "return_distribution": return_distribution(fm),
+        "top_managers": top_managers(fm),
+        "market_vs_selic": market_vs_selic(fm),
+        "share_beating_selic": share_beating_selic(fm),
+        "market_vs_ipca": market_vs_ipca(fm),
+    }
+
+
+def card_measures(cards: dict[str, DataFrame]) -> DataFrame:
+    """All cards as one table with a row per card, card row and measure."""
+    labels = {"ano_mes": "date", "cnpj_fundo": "string", "gestor": "string", "tp_fundo": "string"}
+    parts = []
+    for name, card in cards.items():
+        card = card.withColumnRenamed("date", "ano_mes")
+        own = [(F.col(c) if c in card.columns else F.lit(None).cast(kind)).alias(c) for c, kind in labels.items()]
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast(DecimalType(38, 6)).alias("value")) for c in card.columns if c not in labels]
+        parts.append(card.select(F.lit(name).alias("card"), *own, F.inline(F.array(*measures))))
+    return union_batches(parts)
+
+
 # Approximate reports ---------------------------------------------------------
 
 def approx_distinct_funds_by_month(informe: DataFrame, exact_below: int = 200, rsd: float = 0.01) -> DataFrame:

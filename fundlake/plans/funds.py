@@ -184,3 +184,16 @@ def registry_report_reconciliation(informe: DataFrame, registry: DataFrame) -> D
         "last_report",
         F.coalesce("n_reports", F.lit(0)).cast("bigint").alias("n_reports"),
     )
+
+
+def registry_gaps_by_month(informe: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per month, the funds that report without a registry row valid in it."""
+    reporting = informe.select("cnpj_fundo", month_start("dt_comptc").alias("ano_mes")).distinct()
+    terms = registry.select("cnpj_fundo", "dt_reg", "dt_cancel", F.lit(True).alias("registered"))
+    in_term = "coalesce(dt_reg <= last_day(ano_mes), true) and coalesce(dt_cancel >= ano_mes, true)"
+    counts = reporting.join(terms, "cnpj_fundo", "left").groupBy("ano_mes").agg(
+        F.count(F.lit(1)).alias("reporting_funds"),
+        F.expr("count_if(registered is null)").alias("unregistered_funds"),
+        F.expr(f"count_if(registered and not ({in_term}))").alias("out_of_term_funds"),
+    )
+    return counts.withColumn("gap_funds", F.col("unregistered_funds") + F.col("out_of_term_funds"))

@@ -3,13 +3,14 @@ current-state (SCD type 1) registry."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
 from fundlake.functions.text import NULL_TOKENS, WHITESPACE
 from fundlake.operators.merges import upsert_scd1
 from fundlake.schemas import (
+    FUNDOS_COLUMNS,
     REGISTRY_COLUMNS,
     REGISTRY_DATE_COLUMNS,
     REGISTRY_DECIMAL_COLUMNS,
@@ -140,12 +141,42 @@ def upsert_registry_batch(target: DataFrame, batch: DataFrame, run_ts: Column, o
     return upsert_scd1(target, batch, ["cnpj_fundo"], [order_col], run_ts, {"source_url": F.lit(REGISTRY_SOURCE)})
 
 
+def accepted_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of every valid snapshot, and the status of all snapshots."""
+    rows = clean_snapshot_rows(lines)
+    status = snapshot_status(rows)
+    ok = rows.join(F.broadcast(status.filter(~F.col("rejected")).select("snapshot_date")), "snapshot_date", "left_semi")
+    return type_registry(ok), status
+
+
 def registry_from_snapshots(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Registry after applying every valid snapshot, and the snapshot status.
 
     Rejected snapshots change nothing; their status row records why.
     """
-    rows = clean_snapshot_rows(lines)
-    status = snapshot_status(rows)
-    ok = rows.join(F.broadcast(status.filter(~F.col("rejected")).select("snapshot_date")), "snapshot_date", "left_semi")
-    return apply_snapshots(type_registry(ok)), status
+    typed, status = accepted_rows(lines)
+    return apply_snapshots(typed), status
+
+
+def registry_history(lines: DataFrame) -> DataFrame:
+    """Each fund's registry entry as dated versions, ``valid_to`` exclusive.
+
+    A version starts at the first snapshot that lists changed values and ends
+    where the next one starts; a snapshot without the fund changes nothing.
+    """
+    typed, _ = accepted_rows(lines)
+    compared = [c for c in FUNDOS_COLUMNS if c != "cnpj_fundo"]
+    listings = typed.groupBy("cnpj_fundo", "snapshot_date").agg(F.max(F.struct("line_no", *compared)).alias("last"))
+    entry = F.struct(*[F.col(f"last.{c}").alias(c) for c in compared])
+    # A fund has one listing per snapshot, so its window is bounded by their number.
+    by_fund = Window.partitionBy("cnpj_fundo").orderBy("snapshot_date")
+    changed = listings.select("cnpj_fundo", "snapshot_date", entry.alias("entry")).withColumn("before", F.lag("entry").over(by_fund))
+    versions = changed.filter(~F.col("entry").eqNullSafe(F.col("before")))
+    return versions.select("cnpj_fundo", "entry.*", F.col("snapshot_date").alias("valid_from"), F.lead("snapshot_date").over(by_fund).alias("valid_to"))
+
+
+def empty_registry(spark: SparkSession) -> DataFrame:
+    """The bronze registry before its first load."""
+    kinds = {**dict.fromkeys(REGISTRY_DATE_COLUMNS, "date"), **{c: f"decimal({p},{s})" for c, (p, s) in REGISTRY_DECIMAL_COLUMNS.items()}}
+    columns = [f"{c} {kinds.get(c, 'string')}" for c in REGISTRY_COLUMNS]
+    return spark.createDataFrame([], ", ".join([*columns, "ingested_at timestamp_ntz", "updated_at timestamp_ntz", "source_url string"]))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.calendar import month_start
+from fundlake.functions.decimal_math import safe_return
 from fundlake.functions.parsing import parse_date, parse_decimal, parse_int
 from fundlake.functions.text import NULL_TOKENS, is_blank, strip_key
 from fundlake.operators.relational import dedup_by_key
@@ -48,10 +50,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def validate_reports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct lines into accepted rows and a quarantine of rejects."""
-    v = classify_lines(distinct_lines(lines)).select(*LINE_ID, "cnpj_fundo", "dt_comptc", "status")
-    return v.filter(F.col("status") == "ok"), v.filter(F.col("status") != "ok")
+def validate_reports(lines: DataFrame) -> DataFrame:
+    """Distinct lines with their status: ``ok`` rows are accepted, the others
+    form the quarantine."""
+    return classify_lines(distinct_lines(lines)).select(*LINE_ID, "cnpj_fundo", "dt_comptc", "status")
 
 
 def type_lines(lines: DataFrame) -> DataFrame:
@@ -117,6 +119,47 @@ def bronze_reports(
     return first.withColumn("ingested_at", run_ts).select(*BRONZE_REPORT_COLUMNS)
 
 
+def restated_fund_months(lines: DataFrame, listing: DataFrame, archives: DataFrame) -> DataFrame:
+    """Fund-months whose return changes if later corrections of prices count.
+
+    Bronze keeps a fund-day's first line. Later lines of the same subclass, in
+    later archives or in an archive's restatement members, may correct its
+    price. Both prices come from one aggregation per fund-day and subclass.
+    """
+    loaded = archive_contents(listing).filter(F.col("status") == "loaded").join(archives.select("archive_path"), "archive_path", "left_semi")
+    members = listing.select(F.col("path").alias("archive_path"), F.posexplode("members").alias("position", "member")).filter(F.lower("member").endswith(".csv"))
+    # One row per archive member, bounded by the calendar.
+    members = members.join(loaded, "archive_path").select(
+        F.col("archive_path").alias("source_file"),
+        "member",
+        "position",
+        (F.col("member") == F.col("first_member")).alias("is_first"),
+        archive_order(F.col("archive_path")).alias("archive_period"),
+    )
+    typed = type_lines(classify_lines(lines.join(F.broadcast(members), ["source_file", "member"]))).filter(F.col("status") == "ok")
+    kept = F.when(F.col("is_first"), F.struct("archive_period", "line_no", "source_file", "vl_quota"))
+    latest = F.when(F.col("vl_quota").isNotNull(), F.struct("archive_period", "position", "line_no", "vl_quota"))
+    by_subclass = typed.groupBy(*REPORT_KEYS, F.coalesce("id_subclasse", F.lit("")).alias("subclass")).agg(F.min(kept).alias("kept"), F.max(latest).alias("latest"))
+    days = (
+        by_subclass.filter(F.col("kept").isNotNull())
+        .groupBy(*REPORT_KEYS)
+        .agg(F.min(F.struct("kept", "subclass", "latest")).alias("first"))
+        .select(*REPORT_KEYS, F.col("first.kept.vl_quota").alias("kept"), F.col("first.latest.vl_quota").alias("corrected"))
+    )
+    months = days.groupBy("cnpj_fundo", month_start("dt_comptc").alias("ano_mes")).agg(
+        *[F.min_by(c, "dt_comptc").alias(f"{c}_first") for c in ("kept", "corrected")],
+        *[F.max_by(c, "dt_comptc").alias(f"{c}_last") for c in ("kept", "corrected")],
+        F.count_if(~F.col("kept").eqNullSafe(F.col("corrected"))).alias("n_corrected_days"),
+    )
+    return months.select(
+        "cnpj_fundo",
+        "ano_mes",
+        safe_return("kept_last", "kept_first", 6, 8).cast("decimal(20,6)").alias("rentabilidade_mes_pct"),
+        safe_return("corrected_last", "corrected_first", 6, 8).cast("decimal(20,6)").alias("rentabilidade_corrigida_pct"),
+        "n_corrected_days",
+    ).filter(~F.col("rentabilidade_mes_pct").eqNullSafe(F.col("rentabilidade_corrigida_pct")))
+
+
 def dedup_reports(candidates: DataFrame) -> DataFrame:
     """The line that represents each fund-day and how many lines carry it."""
     ok = classify_lines(candidates).filter(F.col("status") == "ok")

@@ -12,7 +12,6 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType,
 
 from fundlake.functions.parsing import parse_br_date, strict_decimal
 from fundlake.operators.merges import new_rows
-from fundlake.operators.relational import dedup_by_key
 from fundlake.schemas import SERIES_SOURCE_API
 
 BRONZE_SERIES_SCHEMA = StructType(
@@ -120,6 +119,15 @@ def ingest_series(
     return added, stored.unionByName(added)
 
 
+def rejected_observations(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Observations of catalog series that have a value but can't be stored:
+    their date or value does not parse, or the value does not fit the column."""
+    names = F.broadcast(catalog.select(F.col("code").alias("series_code"), F.col("name").alias("series")))
+    present = observations.join(names, "series_code").filter(F.col("valor").isNotNull() & (F.col("valor") != ""))
+    value = strict_decimal(F.trim("valor"), 10, 6)
+    return present.filter(parse_br_date("data").isNull() | value.isNull()).select("series", "data", "valor", "fetched_at")
+
+
 def empty_series_table(spark) -> DataFrame:
     """An empty bronze series table the optimizer can see is empty, so joins
     against it are removed from the plan instead of shuffled."""
@@ -157,8 +165,3 @@ def series_gap_report(stored: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     have = stored.select("series", F.col("date").alias("missing_date"))
     return daily.unionByName(monthly).join(have, ["series", "missing_date"], "left_anti")
-
-
-def dedup_observations(obs: DataFrame) -> DataFrame:
-    """One observation per (series, date): the earliest fetch."""
-    return dedup_by_key(obs, ["series", "date"], ["fetched_at"])

@@ -73,13 +73,6 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def rename_dir(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    fs = s.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))
-
-
 _SHIPPED: dict[int, set[str]] = {}
 
 

@@ -8,15 +8,26 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.session import new_work_dir, remove_own_dir
+from fundlake.session import new_work_dir, path_exists, remove_own_dir
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh of a table."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def overwrite_table(df: DataFrame, path: str) -> None:
+    """Full refresh of a table.
+
+    Where one is stored already, the new rows are computed into a staging
+    folder first: a refresh that fails leaves the old table readable, and
+    ``df`` may be computed from the table itself.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        df.write.parquet(path)
+        return
+    stage = new_work_dir(spark, "stage")
+    try:
+        df.write.parquet(stage)
+        spark.read.schema(df.schema).parquet(stage).write.mode("overwrite").parquet(path)
+    finally:
+        remove_own_dir(spark, stage)
 
 
 def with_year(df: DataFrame, date_col: str, year_col: str = "year") -> DataFrame:

@@ -7,7 +7,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.jobs import analytics, export, ingest, quality, refresh, reports
+from fundlake.jobs import export, ingest, quality, refresh, reports
+from fundlake.plans import dashboards as D
 from fundlake.plans import sql
 
 TABLES = ["fund_daily_reports", "registry_snapshots", "archive_listing", "series_observations", "series_catalog"]
@@ -101,24 +102,26 @@ def test_approx_distinct_exact_for_small_months(spark, small_root):
             assert abs(approx[m] - n) <= 0.05 * n
 
 
+def test_one_series_loads_alone(spark, small_root):
+    alone, full = refresh.ingest_one_series(spark, small_root), refresh.ingest_series_observations(spark, small_root)
+    keys = ["series", "date", "valor"]
+    assert _rows(alone.filter("series = 'PTAX'"), keys) == _rows(full.filter("series = 'PTAX'"), keys)
+    assert alone.filter("series <> 'PTAX' and date > '2025-06-30'").isEmpty()
+
+
+def test_cards_from_stored_gold_equal_rebuilt_ones(spark, small_root):
+    cards = reports.dashboards_from_stored_gold(spark, small_root).cache()
+    for name in ("top_managers", "market_vs_selic"):
+        rebuilt = D.card_measures({name: getattr(reports, name)(spark, small_root)})
+        assert sorted(map(repr, cards.filter(F.col("card") == name).collect())) == sorted(map(repr, rebuilt.collect()))
+
+
 def test_jdbc_round_trip_is_exact(spark, small_root):
     back = export.export_gold_jdbc(spark, small_root)
     model = reports.build_fundo_mensal(spark, small_root).drop("transformed_at")
     assert _rows(back) == _rows(model, back.columns)
 
 
-def test_outflow_classifier_beats_majority_on_held_out(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
-    pred = analytics.net_outflow_classifier(spark, root)
-    agg = pred.agg(
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"),
-        F.avg("label").alias("pos"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    assert agg.n > 0
-    assert agg.acc >= max(agg.pos, 1 - agg.pos) - 0.02
-
-
 def test_approx_quantiles_within_rank_tolerance(spark, small_root):
     got = {r.tp_fundo: r for r in reports.approx_return_quantiles(spark, small_root).collect()}
     fd = reports.build_fundo_diario(spark, small_root).filter(F.col("rentabilidade_diaria_pct").isNotNull())

@@ -3,11 +3,13 @@
 import datetime as dt
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlake.functions.parsing import parse_int
 from fundlake.jobs.ingest import refresh_informe
-from fundlake.sinks.tables import replace_partitions, table_or_none, write_partitioned
+from fundlake.jobs.refresh import Layout, load_registry_file
+from fundlake.sinks.tables import overwrite_table, replace_partitions, table_or_none, write_partitioned
 from fundlake.sources.zipped import scan_archives, split_scan
 
 
@@ -38,6 +40,40 @@ def test_refresh_of_missing_empty_and_quiet_targets(spark, tmp_path):
     assert spark.read.parquet(empty).agg(F.max("dt_comptc")).first()[0] == dt.date(2024, 2, 19)
 
 
+def test_a_failed_refresh_keeps_the_table(spark, tmp_path):
+    path, rows = str(tmp_path / "t"), _days(spark, 20)
+    overwrite_table(rows, path)
+    with pytest.raises(Exception, match="made up"):
+        overwrite_table(rows.withColumn("v", F.raise_error(F.lit("failure made up for the test")).cast("double")), path)
+    assert spark.read.parquet(path).count() == 20
+    overwrite_table(spark.read.parquet(path).filter("cnpj_fundo < '2'"), path)
+    assert spark.read.parquet(path).count() == 12
+
+
+def test_a_second_refresh_rewrites_only_its_years(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = _days(spark, 300, "2023-01-01").unionByName(_days(spark, 300))
+    refresh_informe(spark, path, rows)
+    before = {f.name for f in (tmp_path / "t" / "year=2023").iterdir()}
+    refresh_informe(spark, path, rows.withColumn("v", F.lit(7.0)))
+    assert {f.name for f in (tmp_path / "t" / "year=2023").iterdir()} == before
+    assert spark.read.parquet(path).filter("v = 7").agg(F.min("dt_comptc")).first()[0] == dt.date(2024, 9, 26)
+
+
+def test_registry_file_is_applied_whole_or_not_at_all(spark, tmp_path):
+    layout, file = Layout(str(tmp_path / "w")), tmp_path / "cad_fi.csv"
+    # Registry files made up for the test; the second holds an impossible date.
+    file.write_text("EXTRA;GESTOR;CNPJ_FUNDO;DT_REG\nx;Ação;1 ;2024-01-02\nx;B;2;\nx;C;2;\n", "latin-1")
+    for _ in range(2):
+        stored = load_registry_file(spark, layout, str(file), dt.datetime(2024, 1, 3))
+    want = [("1", "Ação", dt.date(2024, 1, 2)), ("2", "C", None)]
+    assert sorted(map(tuple, stored.select("cnpj_fundo", "gestor", "dt_reg").collect())) == want
+    file.write_text("CNPJ_FUNDO;DT_REG\n1;2023-02-30\n3;2024-01-02\n", "latin-1")
+    stored = load_registry_file(spark, layout, str(file), dt.datetime(2024, 1, 4))
+    assert sorted(map(tuple, stored.select("cnpj_fundo", "gestor", "dt_reg").collect())) == want
+    assert spark.read.parquet(layout.table("bronze", "cadastro_file_status")).filter("rejected").count() == 1
+
+
 def test_damaged_and_empty_members_give_no_rows(spark, tmp_path):
     # Archives made up for the test: one sound, one with damaged bytes, one with an empty member.
     text = "TP_FUNDO;CNPJ_FUNDO;DT_COMPTC\n" + "".join(f"FI;{i * 7919 % 100_003};2024-01-02\n" for i in range(200_000))
