@@ -96,10 +96,24 @@ def test_repeated_windows_go_but_the_first(spark):
     assert [rows[i].n_removed for i in range(5)] == [0, 4, 0, 0, 1]
 
 
+def test_long_passages_go_between_own_lines(spark):
+    long, half, other = (" ".join(f"{name}{i}" for i in range(n)) for name, n in (("long", 51), ("half", 30), ("other", 30)))
+    texts = [f"a\n{long}\nb", f"c\n{long}\nd\n{half}\n{other}\ne", f"f\n{half}\n{other}\ng\n{half}\nh"]
+    documents = _documents(spark, texts)
+    rows = {r.doc_id: r.text for r in repeats.drop_repeated_lines(documents).collect()}
+    assert rows == {0: texts[0], 1: f"c\nd\n{half}\n{other}\ne", 2: f"f\ng\n{half}\nh"}
+    twice = repeats.drop_repeated_lines(documents.union(documents)).collect()
+    assert sorted((r.doc_id, r.text) for r in twice) == sorted(2 * list(rows.items()))
+
+
 def test_licences_in_any_spelling(spark):
     texts = ["Copyright 2020 A. Person\nreleased under the mit LICENCE", "Prose.\nLicensed under CC BY-NC 4.0.\nMore.", None, "license"]
+    # Whole licences as files hold them: with a title, owners, and lines broken anywhere.
+    for name in ("MIT", "ISC", "BSD-3-Clause"):
+        body = licences.KNOWN[name][0].replace(" copyright ", "\ncopyright ").replace(" COPYRIGHT ", "\n * COPYRIGHT ")
+        texts.append(f"{licences.TITLES[name][0]}\n\nCopyright (c) 2021, The Authors\nAll rights reserved.\n\n{body}\n")
     rows = {r.doc_id: r for r in licences.find_licences(_documents(spark, texts), licences.known_digests(spark)).collect()}
-    assert [rows[i].license for i in range(4)] == ["MIT", None, None, None]
+    assert [rows[i].license for i in range(7)] == ["MIT", None, None, None, "MIT", "ISC", "BSD-3-Clause"]
     assert [rows[i].notices for i in range(4)] == [["MIT"], ["CC-BY-NC-4.0"], [], []]
 
 
