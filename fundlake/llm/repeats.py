@@ -57,7 +57,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     later = windows.join(repeated, "hash").filter(here != F.col("first"))
     covered = staged(later.groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "n")).alias("covered")), "covered")
     gone = F.expr("flatten(transform(covered, w -> sequence(w.place, w.place + w.n - 1)))")
-    return documents.join(covered, ["doc_id", "version"], "left").withColumn("all", F.expr(_LINES)).withColumn(
+    # What is covered grows with the corpus, so it is never broadcast.
+    return documents.join(covered.hint("merge"), ["doc_id", "version"], "left").withColumn("all", F.expr(_LINES)).withColumn(
         "kept", F.when(F.col("covered").isNotNull(), F.array_except(F.expr("sequence(0, size(all) - 1)"), gone))
     ).select(
         "doc_id",
