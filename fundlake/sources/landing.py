@@ -20,24 +20,16 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    A large table stored as one file with one row group is read by a single
-    task, and every narrow step after it (text parsing is the costly one)
-    would stay on that task. Wide inputs are returned unchanged, so at scale
-    this adds no shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+#: Session setting: tasks that parse report lines. Set it where the landed table is one
+#: file with one row group, which a single task would read and parse; unset, no shuffle is added.
+REPORT_TASKS = "spark.fundlake.reportTasks"
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed daily-report lines (the largest table)."""
-    return spread_if_narrow(read_landed(spark, root, "fund_daily_reports"))
+    lines = read_landed(spark, root, "fund_daily_reports")
+    tasks = spark.conf.get(REPORT_TASKS, None)
+    return lines.repartition(int(tasks)) if tasks else lines
 
 
 def archive_listing(spark: SparkSession, root: str) -> DataFrame:
