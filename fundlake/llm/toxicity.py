@@ -7,14 +7,20 @@ expression, or a new ending of a known stem, is judged by what it has in common
 the rest, and where a class has seen nothing, the two models agree.
 
 A word's evidence is the difference of its two log-likelihoods. A document's features
-are its length and the mean evidence of all its words and of its strongest ones. A logistic model, fitted on labelled documents that the letter
-models haven't seen, turns them into a probability.
+are its length and the mean evidence of all its words and of its strongest ones. A
+logistic model, fitted on labelled documents that the letter models haven't seen, turns
+them into a probability.
+
+The letter models count all other labelled documents, so they grow with them and stay
+in tables. Workers hold the evidence of the most frequent words only; all other words
+are looked up by joins.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +32,18 @@ from fundlake.llm.common import prepare_workers, slices, staged, table
 #: Letters of an n-gram, word boundaries included.
 ORDER = 8
 DISCOUNT = 0.9
-#: Labelled documents for the letter models and for the logistic model, at most:
-#: those with the smallest hashes. This bounds the models, not what they score.
-MODEL_DOCUMENTS = 15_000
+#: Labelled documents for the logistic model's few weights, at most: those with the smallest hashes.
 CALIBRATION_DOCUMENTS = 5_000
-#: Words whose evidence a worker remembers.
+#: Frequent words whose evidence every worker holds.
 REMEMBERED_WORDS = 300_000
 #: Means are taken over so many of a document's strongest words.
 STRONGEST = (1, 4, 16)
+#: The few contexts at a word's beginning, which many words share, are spread over so many keys.
+SPREAD = 64
 
 _WORD = re.compile(r"[^\W\d_]+")
-_FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 2**64)) for k in range(ORDER + 1)]
+#: N-grams of a word, one for each letter after the first boundary.
+_GRAMS = f"explode(transform(sequence(2, length(word) + 2), e -> substring(concat('^', word, '$'), greatest(1, e - {ORDER - 1}), least({ORDER}, e))))"
 
 
 def _words(text: str | None) -> list[str]:
@@ -59,117 +66,105 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def letter_evidence(labelled: DataFrame) -> DataFrame:
-    """``ln(P(letter | context, toxic) / P(letter | context, ordinary))`` per n-gram.
-
-    ``gram`` is context and letter with ``^`` and ``$`` at a word's ends; rows
-    with ``seen`` false hold a context and its evidence for letters not seen there.
-    """
-    marked = _word_counts(labelled).withColumn("word", F.concat(F.lit("^"), "word", F.lit("$")))
-    ends = F.expr(f"explode(transform(sequence(2, length(word)), e -> substring(word, greatest(1, e - {ORDER - 1}), least({ORDER}, e))))")
-    grams = marked.select(ends.alias("gram"), "toxic", "ordinary").groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    grams = staged(grams, "grams")
-
-    context = F.expr("left(gram, length(gram) - 1)")
-    suffixes = grams.select(F.expr("explode(transform(sequence(1, length(gram)), n -> right(gram, n)))").alias("gram")).distinct()
+def _shared_probabilities(grams: DataFrame) -> DataFrame:
+    """``backoff``, the probability of the last letter, for each n-gram's proper endings (``gram``)."""
+    endings = grams.select(F.expr("explode(transform(sequence(2, length(gram)), n -> right(gram, n)))").alias("gram")).distinct()
+    counts = endings.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
     within = Window.partitionBy("context")
-    shared = (
-        suffixes.filter("length(gram) > 1").groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
-        .withColumn("context", context)
-        .select("gram", ((F.col("n") - DISCOUNT) / F.sum("n").over(within)).alias("own"), (DISCOUNT * F.count("*").over(within) / F.sum("n").over(within)).alias("rest"))
-    )
-    shared = staged(shared, "shared")
-    backoff: Column = F.lit(1 / 64)
-    known = grams
-    for n in range(1, ORDER):
-        known = known.withColumn("suffix", F.expr(f"if(length(gram) > {n}, right(gram, {n}), null)")).join(shared.toDF("suffix", f"own{n}", f"rest{n}"), "suffix", "left").drop("suffix")
-        backoff = F.coalesce(F.col(f"own{n}") + F.col(f"rest{n}") * backoff, backoff)
-    known = known.select("gram", "toxic", "ordinary", backoff.alias("backoff"), context.alias("context"))
-
-    def of(side: str) -> tuple[Column, Column]:
-        total, kinds = F.sum(side).over(within), F.sum((F.col(side) > 0).cast("int")).over(within)
-        own = F.coalesce(F.greatest(F.col(side) - DISCOUNT, F.lit(0.0)) / F.nullif(total, F.lit(0)), F.lit(0.0))
-        return own, F.coalesce(DISCOUNT * kinds / F.nullif(total, F.lit(0)), F.lit(1.0))
-
-    (own_t, rest_t), (own_o, rest_o) = of("toxic"), of("ordinary")
-    known = known.select("gram", "context", F.log((own_t + rest_t * F.col("backoff")) / (own_o + rest_o * F.col("backoff"))).alias("value"), F.log(rest_t / rest_o).alias("unseen"))
-    known = staged(known, "evidence")
-    return known.select("gram", "value", F.lit(True).alias("seen")).unionByName(
-        known.groupBy(F.col("context").alias("gram")).agg(F.first("unseen").alias("value")).withColumn("seen", F.lit(False))
+    counts = counts.withColumn("context", F.expr("left(gram, length(gram) - 1)")).select(
+        "gram", ((F.col("n") - DISCOUNT) / F.sum("n").over(within)).alias("own"), (DISCOUNT * F.count("*").over(within) / F.sum("n").over(within)).alias("rest")
     )
-
-
-def _hashes(codes: np.ndarray, at: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Hashes of the runs of ``length`` letters that end at ``at``."""
-    out = length.astype(np.uint64) * _FACTORS[ORDER]
-    for k in range(ORDER):
-        has = length > k
-        out[has] += codes[at[has] - k] * _FACTORS[k]
-    return out ^ (out >> np.uint64(29))
-
-
-def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of the joined words, and the length of each."""
-    return np.frombuffer("".join(words).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64), np.array(list(map(len, words)), np.int64)
-
-
-def _hashed(grams: DataFrame) -> pa.Table:
-    """``key`` and ``value`` of each n-gram or, with the top bit changed, context."""
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for b in batches if b.num_rows):
-            codes, length = _codes(batch["gram"].to_pylist())
-            keys = _hashes(codes, np.cumsum(length) - 1, length) ^ np.where(batch["seen"], 0, 1).astype(np.uint64) << np.uint64(63)
-            yield pa.record_batch([pa.array(keys.view(np.int64)), batch["value"].cast(pa.float32())], ["key", "value"])
-
-    return grams.mapInArrow(convert, "key long, value float").toArrow()
+    counts = staged(counts, "shared")
+    level = counts.filter("length(gram) = 1").select("gram", (F.col("own") + F.col("rest") / 64).alias("backoff"))
+    levels = level
+    for n in range(2, ORDER):
+        shorter = level.select(F.col("gram").alias("ending"), F.col("backoff").alias("shorter"))
+        level = counts.filter(F.length("gram") == n).withColumn("ending", F.expr("substring(gram, 2)")).join(shorter, "ending")
+        level = staged(level.select("gram", (F.col("own") + F.col("rest") * F.col("shorter")).alias("backoff")), "level")
+        levels = levels.unionByName(level)
+    return levels
+
+
+def letter_evidence(words: DataFrame) -> DataFrame:
+    """``ln(P(letter | context, toxic) / P(letter | context, ordinary))`` per context.
+
+    ``words`` has each word's documents per class. ``letters`` maps the letters seen
+    after ``context`` to their evidence, ``unseen`` is that of all others; ``^`` and
+    ``$`` stand for a word's ends.
+    """
+    grams = staged(words.select(F.expr(_GRAMS).alias("gram"), "toxic", "ordinary").groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "grams")
+    shared = _shared_probabilities(grams).withColumnRenamed("gram", "ending")
+    known = grams.withColumn("ending", F.expr("substring(gram, 2)")).join(shared, "ending")
+    sides = [f(F.col(side)).alias(f"{name}_{side}") for side in ("toxic", "ordinary") for name, f in (("total", F.sum), ("kinds", lambda c: F.sum((c > 0).cast("int"))))]
+    contexts = known.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context")).agg(*sides, F.collect_list(F.struct(F.expr("right(gram, 1)").alias("letter"), "toxic", "ordinary", "backoff")).alias("found"))
+    for side in ("toxic", "ordinary"):
+        contexts = contexts.withColumn(f"rest_{side}", F.expr(f"if(total_{side} = 0, 1D, {DISCOUNT}D * kinds_{side} / total_{side})"))
+    own = {side: f"(if(x.{side} = 0, 0D, (x.{side} - {DISCOUNT}D) / total_{side}) + rest_{side} * x.backoff)" for side in ("toxic", "ordinary")}
+    letters = F.expr(f"map_from_entries(transform(found, x -> struct(x.letter, ln({own['toxic']} / {own['ordinary']}))))")
+    return contexts.select("context", letters.alias("letters"), F.log(F.col("rest_toxic") / F.col("rest_ordinary")).alias("unseen"))
+
+
+def word_evidence(words: DataFrame, letters: DataFrame) -> DataFrame:
+    """Each distinct ``word`` with its ``evidence``, the sum of its letters'."""
+    places = words.select("word", F.expr(_GRAMS).alias("gram")).selectExpr("word", "left(gram, length(gram) - 1) context", "right(gram, 1) letter")
+    places = places.withColumn("spread", F.expr(f"if(length(context) <= 2, pmod(xxhash64(word), {SPREAD}), 0)"))
+    letters = letters.withColumn("spread", F.expr(f"explode(if(length(context) <= 2, sequence(0L, {SPREAD - 1}L), array(0L)))"))
+    value = F.expr("coalesce(try_element_at(letters, letter), unseen, 0D)")
+    return places.join(letters, ["context", "spread"], "left").groupBy("word").agg(F.sum(value).alias("evidence"))
+
+
+def _frequent(words: DataFrame) -> DataFrame:
+    """The words in most documents, at most ``REMEMBERED_WORDS``."""
+    documents = F.col("toxic") + F.col("ordinary")
+    least, total = 1, 0
+    for r in sorted(words.groupBy(documents.alias("documents")).count().collect(), reverse=True):
+        total += r["count"]
+        if total > REMEMBERED_WORDS:
+            least = r["documents"] + 1
+            break
+    return words.filter(documents >= least).select("word")
 
 
 class LetterModels:
-    """The n-grams' evidence as sorted arrays, and the words judged before."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], values[order]
-        self.known: dict[str, float] = {}
-
-    def __reduce__(self) -> tuple:
-        return LetterModels, (self.keys, self.values)
-
-    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return self.keys[at] == keys, self.values[at]
-
-    def evidence(self, words: list[str]) -> np.ndarray:
-        """Per word the sum of its letters' evidence."""
-        if not len(self.keys) or not words:
-            return np.zeros(len(words))
-        codes, length = _codes([f"^{w}$" for w in words])
-        first = np.cumsum(length) - length
-        place = np.arange(len(codes)) - np.repeat(first, length)
-        at = np.flatnonzero(place > 0)
-        size = np.minimum(place[at] + 1, ORDER)
-        seen, value = self._look_up(_hashes(codes, at, size))
-        begun, unseen = self._look_up(_hashes(codes, at - 1, size - 1) ^ (np.uint64(1) << np.uint64(63)))
-        each = np.zeros(len(codes))
-        each[at] = np.where(seen, value, np.where(begun, unseen, 0))
-        return np.add.reduceat(each, first)
-
-    def features(self, texts: list[str | None]) -> np.ndarray:
-        """A row of features per text; a text without words has zeros."""
-        found = [_words(t) for t in texts]
-        new = list({w for ws in found for w in ws if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list({w for ws in found for w in ws})
-        self.known.update(zip(new, self.evidence(new).tolist()))
-        out = np.zeros((len(texts), 2 + len(STRONGEST)))
-        for row, ws in zip(out, found):
-            if ws:
-                each = np.fromiter(map(self.known.__getitem__, ws), float, len(ws))
-                top = -np.sort(-np.partition(each, max(0, len(ws) - STRONGEST[-1]))[-STRONGEST[-1] :])
-                row[:] = each.mean(), np.log(len(ws)), *(top[:n].sum() / n for n in STRONGEST)
-        return out
+    """The letters' evidence as a table, and that of frequent words in memory."""
+
+    def __init__(self, labelled: DataFrame):
+        words = staged(_word_counts(labelled), "words")
+        self.letters = staged(letter_evidence(words), "evidence")
+        frequent = word_evidence(_frequent(words), self.letters).toArrow()
+        self.frequent = labelled.sparkSession.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), frequent["evidence"].to_pylist())))
+
+    def features(self, documents: DataFrame) -> DataFrame:
+        """``doc_id`` and the features ``x`` of every row; a text without words has zeros."""
+        shared, strongest = self.frequent, STRONGEST[-1]
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            frequent = shared.value
+            for batch in (part for b in batches for part in slices(b)):
+                size, total, top, others = [], [], [], []
+                for text in batch["text"].to_pylist():
+                    found = _words(text)
+                    each = np.fromiter(map(frequent.get, found, repeat(np.nan)), float, len(found))
+                    new = np.isnan(each)
+                    others.append([found[i] for i in np.flatnonzero(new)])
+                    each = each[~new]
+                    size.append(len(found))
+                    total.append(each.sum())
+                    top.append(np.partition(each, len(each) - strongest)[-strongest:] if len(each) > strongest else each)
+                columns = [batch["doc_id"], pa.array(size, pa.int64()), pa.array(total, pa.float64()), pa.array(top, pa.list_(pa.float64())), pa.array(others, pa.list_(pa.string()))]
+                yield pa.record_batch(columns, ["doc_id", "size", "total", "top", "others"])
+
+        kind = documents.schema["doc_id"].dataType.simpleString()
+        rows = documents.select("doc_id", "text").mapInArrow(look_up, f"doc_id {kind}, size long, total double, top array<double>, others array<string>")
+        rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
+        others = rows.select("row", F.explode("others").alias("word"))
+        evidence = staged(word_evidence(others.select("word").distinct(), self.letters), "others")
+        others = others.join(evidence, "word").groupBy("row").agg(F.collect_list("evidence").alias("more"))
+        rows = rows.drop("others").join(others, "row", "left").withColumn("more", F.expr("coalesce(more, array())"))
+        rows = rows.withColumn("top", F.expr("sort_array(concat(top, more), false)"))
+        add = "aggregate({}, 0D, (a, b) -> a + b)".format
+        means = ", ".join(f"{add(f'slice(top, 1, {n})')} / {n}" for n in STRONGEST)
+        return rows.select("doc_id", F.expr(f"if(size = 0, array_repeat(0D, {2 + len(STRONGEST)}), array((total + {add('more')}) / size, ln(size), {means}))").alias("x"))
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
@@ -186,41 +181,26 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarr
 
 
 class ToxicityModel:
-    """Scores texts; :func:`fit_toxicity` makes one."""
+    """Scores documents; :func:`fit_toxicity` makes one."""
 
     def __init__(self, letters: LetterModels, weights: np.ndarray):
         self.letters, self.weights = letters, weights
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.letters.features(texts) @ self.weights[:-1] + self.weights[-1], -30, 30)))
-
-
-def _smallest_hashes(labels: DataFrame, most: int) -> DataFrame:
-    return F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) on ``documents``.
 
-    A quarter of the labelled documents, chosen by hash, fits the logistic
-    model. Rows without a label or id are ignored. Without labels of both
-    classes every text gets the one label there is, or 0.
+    Up to a quarter of the labelled documents, chosen by hash, fits the logistic
+    model; the letter models count all others. Rows without a label or id are ignored.
+    Without labels of both classes every text gets the one label there is, or 0.
     """
     prepare_workers(documents.sparkSession)
     labels = labels.select("doc_id", F.col("toxic").cast("int")).filter("doc_id is not null and toxic in (0, 1)")
     part = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4))
+    held_back = staged(labels.filter(part == 0).orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCUMENTS), "calibration")
     texts = documents.select("doc_id", "text")
-    seen = texts.join(_smallest_hashes(labels.filter(part > 0), MODEL_DOCUMENTS), "doc_id")
-    grams = _hashed(letter_evidence(seen))
-    letters = LetterModels(grams["key"].to_numpy().view(np.uint64), grams["value"].to_numpy())
-    shared = documents.sparkSession.sparkContext.broadcast(letters)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch["toxic"], pa.array(list(shared.value.features(batch["text"].to_pylist())), pa.list_(pa.float64()))], ["toxic", "x"])
-
-    held_back = texts.join(_smallest_hashes(labels.filter(part == 0), CALIBRATION_DOCUMENTS), "doc_id")
-    rows = held_back.select("text", "toxic").mapInArrow(describe, "toxic int, x array<double>").collect()
+    letters = LetterModels(texts.join(labels.join(F.broadcast(held_back.select("doc_id")), "doc_id", "left_anti"), "doc_id"))
+    rows = letters.features(texts.join(F.broadcast(held_back.select("doc_id").distinct()), "doc_id", "left_semi")).join(F.broadcast(held_back), "doc_id").select("toxic", "x").collect()
     y = np.array([r.toxic for r in rows], float)
     if len(set(y)) == 2:
         return ToxicityModel(letters, _fit_logistic(np.array([r.x for r in rows]), y))
@@ -228,16 +208,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the text is toxic; null and empty texts get one too."""
+    """``doc_id`` and ``score``, the probability that the text is toxic, of every row; null and empty texts get one too."""
     prepare_workers(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in slices(b)):
-            yield pa.record_batch([*batch.columns, pa.array(shared.value.scores(batch["text"].to_pylist()))], [*batch.schema.names, "score"])
-
-    documents = documents.drop("score")
-    return documents.mapInArrow(score, ", ".join(f"`{c}` {kind}" for c, kind in documents.dtypes) + ", score double")
+    *weights, constant = model.weights.tolist()
+    total = sum((F.col("x")[i] * w for i, w in enumerate(weights)), F.lit(constant))
+    return model.letters.features(documents).select("doc_id", (1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), total))))).alias("score"))
 
 
 def _held_out() -> Column:
@@ -248,5 +223,5 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is never learned from."""
     documents, labels = table(spark, root, "documents"), table(spark, root, "labels")
     model = fit_toxicity(documents, labels.filter(~_held_out()))
-    scored = score_toxicity(documents.select("doc_id", "text"), model)
+    scored = score_toxicity(documents, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

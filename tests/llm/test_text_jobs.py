@@ -154,6 +154,17 @@ def test_toxicity_on_unseen_documents(spark):
     assert scores[600] == scores[601] < 0.5
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made-up words stand for toxic ones; "grumf" is in the last few of many labelled documents only.
+    ids = [r.id for r in spark.range(22_000).orderBy(F.xxhash64("id")).collect()]
+    rng, words = random.Random(12), _texts(1, seed=13, size=60)[0].split()
+    rows = [(i, " ".join([*rng.choices(words, k=6), *(["grumf"] if n >= 21_000 else ["blortz"] if n % 10 == 0 else [])]), int(n >= 21_000 or n % 10 == 0)) for n, i in enumerate(ids)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    new = spark.createDataFrame([(1, " ".join([*words[:6], "grumf"])), (2, " ".join(words[:7]))], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(new, toxicity.fit_toxicity(labelled, labelled)).collect()}
+    assert scores[1] >= 0.5 > scores[2]
+
+
 def test_mixture_meets_its_margins(spark):
     cells = spark.createDataFrame([(s, lang, 100 * (i + 1)) for i, s in enumerate("abc") for lang in ("en", "fr")], "source string, lang string, tokens long")
     shares = {"source": spark.createDataFrame([("a", 0.2), ("b", 0.3), ("c", 0.5)], "source string, share double"), "lang": spark.createDataFrame([("en", 0.6), ("fr", 0.4)], "lang string, share double")}
