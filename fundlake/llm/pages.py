@@ -2,7 +2,8 @@
 
 1. Each page is cut into blocks of text, each with its path of containers: tags with
    classes, digits generalised. The deepest container that holds most of the text that
-   isn't page furniture gets the page's vote.
+   isn't page furniture is widened to the whole article around it, titles included, and
+   gets the page's vote.
 2. Votes are summed per host, weighted by text.
 3. Pages are extracted again from their host's winning path, or from their own best
    container where they lack it.
@@ -31,28 +32,41 @@ _FURNITURE = re.compile(
     r"header|masthead|footer|sidebar|side|widget|related|recommended|share|sharing|social|comments?|replies|disqus|newsletter|subscribe|search|login|pagination)(?:$|[\s_-])",
     re.I,
 )
+#: What stands beside the content, not in it.
+_BESIDE = re.compile(r"(?:^|[\s_-])(?:menu|nav|navbar|navigation|header|masthead|footer|sidebar|side)(?:$|[\s_-])", re.I)
 #: Share of a page's text that its main container holds.
 MOST = 0.6
 
 
-def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
-    """Text blocks in page order, without furniture, each with its containers' path."""
+def blocks(page: str | None) -> tuple[list[tuple[tuple[str, ...], str]], set[tuple[str, ...]]]:
+    """Text blocks in page order, without furniture, each with its containers' path; and
+    the paths of what stands beside the content: page furniture and lists of links."""
     page = _HIDDEN.sub(" ", page or "")
     out: list[tuple[tuple[str, ...], str]] = []
     stack: list[tuple[str, str, bool]] = []
     pieces: list[str] = []
+    beside: set[tuple[str, ...]] = set()
+    link, linked = False, 0
 
     def close() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text and not (stack and stack[-1][2]):
-            out.append((tuple(name for _, name, _ in stack), text))
+            path = tuple(name for _, name, _ in stack)
+            out.append((path, text))
+            if 2 * linked > len(text) and stack and stack[-1][0] in ("ul", "ol"):
+                beside.add(path)
+        linked = 0
 
     at = 0
     for tag in _TAG.finditer(page):
         pieces.append(page[at : tag.start()])
+        linked += link * len(pieces[-1])
         at = tag.end()
         name = (tag[2] or "").lower()
+        if name == "a":
+            link = not tag[1]
         if name == "br":
             pieces.append(" ")
         if not name or name in INLINE:
@@ -65,31 +79,44 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
             # A header inside an article holds its title.
             furniture = name in FURNITURE_TAGS or bool(_FURNITURE.search(names)) or name == "header" and not any(t == "article" for t, _, _ in stack)
             stack.append((name, re.sub(r"\d+", "0", f"{name}.{names}" if names else name), furniture or bool(stack) and stack[-1][2]))
+            if furniture and (name in ("nav", "footer", "aside", "header") or _BESIDE.search(names)):
+                beside.add(tuple(name for _, name, _ in stack))
         elif any(t == name for t, _, _ in stack):
             while stack.pop()[0] != name:
                 pass
     pieces.append(page[at:])
     close()
-    return out
+    return out, beside
 
 
-def best_container(found: list[tuple[tuple[str, ...], str]]) -> tuple[tuple[str, ...], int]:
-    """The deepest path that holds most of the text, and how much it holds."""
+def _widened(path: tuple[str, ...], beside: set[tuple[str, ...]]) -> tuple[str, ...]:
+    """The outermost article around a container, or main part without one, and from
+    there the outermost container that adds nothing of what stands beside the content."""
+    tags = [name.split(".")[0] for name in path]
+    depth = next((tags.index(t) + 1 for t in ("article", "main") if t in tags), len(path))
+    while depth > 1 and not any(b[: depth - 1] == path[: depth - 1] and b[:depth] != path[:depth] for b in beside):
+        depth -= 1
+    return path[:depth]
+
+
+def best_container(found: list[tuple[tuple[str, ...], str]], beside: set[tuple[str, ...]]) -> tuple[tuple[str, ...], int]:
+    """The deepest path that holds most of the text, widened to all of the content, and how much it holds."""
     size: dict[tuple[str, ...], int] = {}
     for path, text in found:
         for depth in range(len(path) + 1):
             size[path[:depth]] = size.get(path[:depth], 0) + len(text)
     total = size.get((), 0)
     best = max((p for p, n in size.items() if n >= MOST * total), key=len, default=())
+    best = _widened(best, beside)
     return best, size.get(best, 0)
 
 
 def main_text(page: str | None, agreed: str | None) -> str:
-    found = blocks(page)
+    found, beside = blocks(page)
     depth = agreed.count(">") + 1 if agreed else 0
     inside = [text for path, text in found if agreed and ">".join(path[:depth]) == agreed]
     if not inside:
-        own, _ = best_container(found)
+        own, _ = best_container(found, beside)
         inside = [text for path, text in found if path[: len(own)] == own]
     return "\n".join(inside)
 
@@ -106,7 +133,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [best_container(blocks(page.as_py())) for page in batch["html"]]
+            best = [best_container(*blocks(page.as_py())) for page in batch["html"]]
             yield pa.record_batch([batch["host"], pa.array([">".join(p) for p, _ in best], pa.string()), pa.array([n for _, n in best], pa.int64())], ["host", "path", "size"])
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string, size long").groupBy("host", "path").agg(F.sum("size").alias("size"))

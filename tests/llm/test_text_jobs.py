@@ -142,6 +142,20 @@ def test_main_text_of_a_host(spark):
     assert texts == {0: "Title\nFirst & bold text here\nSecond", 1: texts[0], 2: texts[0], 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("outer", ["article", "div class='post'"])
+def test_main_text_keeps_what_stands_beside_an_inner_container(outer):
+    close = outer.split()[0]
+    page = "<body><nav>Home</nav><{}><h1>Title</h1><p>Intro</p>{}<div class='share'>Share</div></{}><div class='side'>More</div></body>"
+    inner = ("<div class='content'><p>Long text of the page</p></div>", "<ul><li>Long item of the page</li></ul>")
+    for body, text in zip(inner, ("Long text of the page", "Long item of the page")):
+        whole = page.format(outer, body, close)
+        path, _ = pages.best_container(*pages.blocks(whole))
+        assert pages.main_text(whole, ">".join(path)) == pages.main_text(whole, None) == f"Title\nIntro\n{text}"
+    # A column of links beside the content stays out.
+    columns = "<body><div class='a'><h1>Title</h1><div><p>Long text of the page</p></div></div><div class='b'><ul><li><a href='/'>Link</a></li></ul></div></body>"
+    assert pages.main_text(columns, None) == "Title\nLong text of the page"
+
+
 def test_toxicity_on_unseen_documents(spark):
     # "grumf" with changing endings stands for a toxic stem.
     rng, texts = random.Random(8), _texts(600, seed=9)
