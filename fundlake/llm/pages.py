@@ -32,6 +32,10 @@ _FURNITURE = re.compile(
     r"header|masthead|footer|sidebar|side|widget|related|recommended|share|sharing|social|comments?|replies|disqus|newsletter|subscribe|search|login|pagination)(?:$|[\s_-])",
     re.I,
 )
+#: Classes that tell a state, such as has-sidebar or comments-open, not what a container is.
+_STATE = re.compile(r"(?<!\S)(?:(?:has|no|not|with|without|is|show|hide)[-_]\S+|\S+[-_](?:open|opened|closed|enabled|disabled|active|inactive))(?!\S)", re.I)
+#: Containers of the content itself, whatever their classes say.
+CONTENT_TAGS = frozenset("html body main article".split())
 #: What stands beside the content, not in it.
 _BESIDE = re.compile(r"(?:^|[\s_-])(?:menu|nav|navbar|navigation|header|masthead|footer|sidebar|side)(?:$|[\s_-])", re.I)
 #: Share of a page's text that its main container holds.
@@ -77,7 +81,7 @@ def blocks(page: str | None) -> tuple[list[tuple[tuple[str, ...], str]], set[tup
         if not tag[1]:
             names = " ".join("".join(filter(None, m)) for m in _NAMES.findall(tag[3]))
             # A header inside an article holds its title.
-            furniture = name in FURNITURE_TAGS or bool(_FURNITURE.search(names)) or name == "header" and not any(t == "article" for t, _, _ in stack)
+            furniture = name in FURNITURE_TAGS or name not in CONTENT_TAGS and bool(_FURNITURE.search(_STATE.sub(" ", names))) or name == "header" and not any(t == "article" for t, _, _ in stack)
             stack.append((name, re.sub(r"\d+", "0", f"{name}.{names}" if names else name), furniture or bool(stack) and stack[-1][2]))
             if furniture and (name in ("nav", "footer", "aside", "header") or _BESIDE.search(names)):
                 beside.add(tuple(name for _, name, _ in stack))

@@ -156,6 +156,12 @@ def test_main_text_keeps_what_stands_beside_an_inner_container(outer):
     assert pages.main_text(columns, None) == "Title\nLong text of the page"
 
 
+@pytest.mark.parametrize("tag", ["body class='has-sidebar'", "body class='search'", "article class='post comment-status-open'", "main id='side'", "div class='with-menu no-header comments-open'"])
+def test_content_is_no_furniture_for_its_state(tag):
+    page = f"<{tag}><p>Text</p><div class='sidebar'>More</div></{tag.split()[0]}>"
+    assert pages.main_text(page, None) == "Text"
+
+
 def test_toxicity_on_unseen_documents(spark):
     # "grumf" with changing endings stands for a toxic stem.
     rng, texts = random.Random(8), _texts(600, seed=9)
