@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fundlake.llm.common import staged, table
 
 #: Words with one meaning and several spellings.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "organisation": "organization", "favour": "favor", "whilst": "while"}
+SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "organisation": "organization", "favour": "favor", "whilst": "while", "https": "http"}
 _AS_IS = (
     'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF '
     "MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES "
@@ -62,9 +62,66 @@ KNOWN = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License, Version 2.0."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3."],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "Licensed under the GNU General Public License, version 2."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.", "Licensed under the GNU Lesser General Public License, version 3."],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.", "Licensed under the GNU Lesser General Public License, version 2.1."],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0.", "This work is licensed under the Mozilla Public License, version 2.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under CC BY 4.0."],
 }
+#: Digests of long licences' full canonical texts, with and without the appendix on how to apply them.
+WHOLE = {
+    "Apache-2.0": [
+        "e87dea5078ce2faaea46d3475af18d30a5c0ac0f09425b60b3e0c6569f72f8d2",
+        "f45538b138cf9aea39fa205de037a0bede8305e68281650e7ab809a8b3ebb2f0",
+        "37599287c15c2f2ec060c3c3b55bdf69e3bc7a8aeeb9cd57e18800088789538a",
+    ],
+    "GPL-3.0": [
+        "9085ee283b8c84517846c5acafee37391c28bb825b7ecec4aaa90768f2f283b0",
+        "92f86bbf16b3c7beaf4c1a82ea5d81b358634e9123c8790121ec9fe76310a506",
+        "1d243e2f686217287f22005b96a11843e555353b8f4a92eea0ec5f532d924007",
+        "607c705f9768e313af3bc7846c6815e61bce971f831a5fd61344a150e8f32b08",
+        "69a19fa00710a84d83ec8e9bb9b15c7f42c9598b02028ac43f385e2eb740206b",
+        "27c7d4a052cb5b68f1b41c3fa933ce9796ace78aeed0819833b4f8102a6eb47b",
+    ],
+    "GPL-2.0": [
+        "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
+        "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34",
+        "6d332dc4c3c5293a73c6c9da402f9bbc970b3bb1eb472f577e00580573469808",
+        "aa997bc1c3422ccdc7ccabdc6f9aaa9ce2ebeed7be208887d2b13ff901326c75",
+        "c2eea7a9d82a254e540a96d8107801d93d00bcef2742a78b7e8e8d0c0efcbd1c",
+        "031ce0347a7bfaa9fea9fb34dc0def0f70d366e9b6aeab50cf9537178d0d9d50",
+    ],
+    "GPL-1.0": [
+        "9e12a40a9b22c45d116f19e1746b08ea0b853519de3e03ceb780f2a36d5f388c",
+        "6375a768fd262bf5281905a9585411d2d0fb4ea15cb08cfcba49f73fedb82abc",
+        "89f75ffda938e788be38679f9f83e317c2a03398fccf03ee60505d44d1bf9f70",
+    ],
+    "LGPL-3.0": [
+        "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    ],
+    "LGPL-2.1": [
+        "5ddd6039d3b090c51328879800301dd19b1ad99e14d00f3c6f221ab45a32db57",
+        "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4",
+        "bf2f0c6bf1c47b3b1e3cbedeefecddd1e7db21d1919858d45c2f918efaf426df",
+    ],
+    "LGPL-2.0": [
+        "289c8b47fa0ec7e5f22cd33d32feaa06f015b0f2fdb9ad916979b1011ca8c015",
+        "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260",
+        "430627da7218a92ab4a6d75d5140cdb70ee750be7a53f913299b37e0d1b0eea2",
+    ],
+    "MPL-2.0": [
+        "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a",
+    ],
+    "MPL-1.1": [
+        "cbbde7eeab9b4d180dc00b34252f800e97fb1cddbab38ed8c0c73b956dc2cbf6",
+    ],
+    "CC0-1.0": [
+        "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
+    ],
+    "CC-BY-SA-4.0": [
+        "50a2b6974b5ae60c8ced20f4a8bbabc686064dc29aa45d6330ca3b75eb445a34",
+    ],
+}
 #: Headings that may stand above a licence.
 TITLES = {
     "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
@@ -74,7 +131,7 @@ TITLES = {
     "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License"],
 }
 #: Lines that name the owner; the words after "copyright" tell them from a licence's own lines.
-OWNER = r"(?m)^[^\p{L}\n]*(?:copyright\b(?!\s+(?:holder|owner|notice|law|and|or)s?\b)|\(c\)\s*[0-9]|©|all rights reserved(?=[^\p{L}\n]*$))[^\n]*$"
+OWNER = r"(?m)^[^\p{L}\n]*(?:copyright\b(?!\s+(?:(?:holder|owner|notice|law|and|or|licen[cs]e|permission|interest|disclaimer|ownership|statement|treaty|doctrine|on|if|are)s?|the\s+(?:software|library))\b)|\(c\)\s*[0-9]|©|all rights reserved(?=[^\p{L}\n]*$))[^\n]*$"
 
 
 def canonical(text: Column) -> Column:
@@ -87,7 +144,9 @@ def canonical(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, known: dict[str, list[str]] = KNOWN) -> DataFrame:
     rows = [(name, f"{title}\n{text}") for name, texts in known.items() for text in texts for title in ("", *TITLES.get(name, []))]
-    return spark.createDataFrame(rows, "license string, text string").select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").dropDuplicates(["digest"])
+    short = spark.createDataFrame(rows, "license string, text string").select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license")
+    long = spark.createDataFrame([(digest, name) for name, digests in WHOLE.items() for digest in digests], "digest string, license string")
+    return short.unionByName(long).dropDuplicates(["digest"])
 
 
 def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:

@@ -117,6 +117,16 @@ def test_licences_in_any_spelling(spark):
     assert [rows[i].notices for i in range(4)] == [["MIT"], ["CC-BY-NC-4.0"], [], []]
 
 
+def test_long_licences_as_whole_documents(spark):
+    with open(os.path.join(os.path.dirname(__file__), "data", "apache-2.0.txt")) as file:
+        whole = file.read()
+    # Paragraphs on one line each, save the appendix with its owner line.
+    terms = whole.split("END OF TERMS AND CONDITIONS")[0]
+    texts = [whole, "\n\n".join(" ".join(p.split()) for p in terms.split("\n\n")), whole[: len(whole) // 2]]
+    rows = {r.doc_id: r.license for r in licences.find_licences(_documents(spark, texts), licences.known_digests(spark)).collect()}
+    assert rows == {0: "Apache-2.0", 1: "Apache-2.0", 2: None}
+
+
 def test_neighbours_against_all_pairs(spark):
     x = np.random.default_rng(2).standard_normal((600, 16)) * np.linspace(0.5, 2, 600)[:, None]
     odd = [(600, None), (601, [0.0] * 16), (602, [float("nan")] * 16)]
