@@ -1,10 +1,10 @@
 """Benchmark items that appear in documents, word for word or reworded.
 
-1. Passages of all documents and the items become TF-IDF vectors over the words
-   that items use. One pass multiplies the passages by a random sparse sign matrix;
+1. Passages of all documents, the items and their passages of the same length become
+   TF-IDF vectors over the words that items use. One pass multiplies the passages by a random sparse sign matrix;
    the singular vectors of that small product span the latent space (randomised SVD).
-2. Passages whose latent vector has a high cosine with an item's are candidates.
-3. A candidate counts if the longest common subsequence of words covers most of the
+2. Passages whose latent vector has a high cosine with an item's, or with one of its passages', are candidates.
+3. A candidate counts if, around the passage, the longest common subsequence of words covers most of the
    item, and of its answer. Items without an ``answer`` are judged by their last quarter.
 """
 
@@ -101,6 +101,12 @@ def _common(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def _passages(item: np.ndarray) -> list[np.ndarray]:
+    """The item and, if it is longer than a passage, the fewest passages that cover it."""
+    last = len(item) - 2 * HALF
+    return [item, *(item[b : b + 2 * HALF] for b in np.linspace(0, last, -(-len(item) // (2 * HALF))).astype(int))] if last > 0 else [item]
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold an item: ``doc_id``, ``item_id`` and ``covered``, the share of
     the item's words found in order.
@@ -117,14 +123,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ids = items["item_id"].to_pylist()
     vocabulary = Vocabulary(np.concatenate([*hashed, np.zeros(0, np.uint64)]))
     space = latent_space(documents, vocabulary)
-    vectors = np.zeros((len(ids), RANK), np.float32)
-    for vector, h in zip(vectors, hashed):
-        vector += space[vocabulary.find(h)[1]].sum(0)
+    pieces = [(k, piece) for k, h in enumerate(hashed) for piece in _passages(h)]
+    owner = np.array([k for k, _ in pieces], np.int64)
+    vectors = np.zeros((len(pieces), RANK), np.float32)
+    for vector, (_, piece) in zip(vectors, pieces):
+        vector += space[vocabulary.find(piece)[1]].sum(0)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    shared = spark.sparkContext.broadcast((vocabulary, space, vectors, [h.tolist() for h in hashed], answers, ids))
+    shared = spark.sparkContext.broadcast((vocabulary, space, vectors, owner, [h.tolist() for h in hashed], answers, ids))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, space, vectors, items, answers, ids = shared.value
+        vocabulary, space, vectors, owner, items, answers, ids = shared.value
         lengths = np.array(list(map(len, items)))
         member = np.zeros((len(items), FEATURES), bool)
         for row, item in zip(member, items):
@@ -143,7 +151,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 inner[start[1:][start[1:] > 0] - 1] = False
                 latent[:-1][inner] += latent[1:][inner]
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                passage, item = np.nonzero(latent[:-1] @ vectors.T >= COSINE)
+                passage, piece = np.nonzero(latent[:-1] @ vectors.T >= COSINE)
+                passage, item = np.divmod(np.unique(passage * len(items) + owner[piece]), max(1, len(items)))
                 begin = np.searchsorted(half, passage)
                 size = np.searchsorted(half, passage + 1 + inner[passage]) - begin
                 each = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())

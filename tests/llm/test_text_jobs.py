@@ -89,6 +89,14 @@ def test_leaks_found_exact_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(len(texts) - 2, 3), (len(texts) - 1, 7)}
 
 
+def test_leaks_of_long_items(spark):
+    items = [" ".join(_texts(12, seed=20 + i, size=40))[:1400].rsplit(" ", 1)[0] for i in range(30)]
+    filler = _texts(60, seed=6)
+    texts = [*filler, *(f"{filler[i]} {item} {filler[i + 1]}" for i, item in enumerate(items))]
+    found = leaks.find_leaks(_documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(60 + i, i) for i in range(30)}
+
+
 def test_repeated_windows_go_but_the_first(spark):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb\nz", "solo", "solo", None, ""]
     rows = {r.doc_id: r for r in repeats.drop_repeated_lines(_documents(spark, texts)).collect()}
