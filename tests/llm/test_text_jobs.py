@@ -212,6 +212,16 @@ def test_mixture_meets_its_margins(spark):
             assert r.kept == pytest.approx(600 * r.share, rel=0.01)
 
 
+def test_mixture_keeps_less_where_a_group_is_too_small(spark):
+    cells = spark.createDataFrame([("a", "en", 100), ("a", "fr", 100), ("b", "en", 500), ("b", "fr", 300)], "source string, lang string, tokens long")
+    shares = {"source": spark.createDataFrame([("a", 0.4), ("b", 0.6)], "source string, share double"), "lang": spark.createDataFrame([("en", 0.5), ("fr", 0.5)], "lang string, share double")}
+    rows = mixture.keep_probabilities(cells, shares, 0.8).join(cells, ["source", "lang"]).collect()
+    # All 200 tokens of "a" are two fifths of 500.
+    assert sum(r.tokens * r.probability for r in rows) == pytest.approx(500, rel=0.01)
+    for r in rows:
+        assert (r.source_reached, r.lang_reached) == pytest.approx((r.source_wanted, r.lang_wanted), abs=0.002)
+
+
 def test_personal_data_by_plain_rules(spark):
     # Addresses and numbers made up for the test.
     texts = ["é mail a.b@c.example.org_d@e.fr now", "at 10.0.0.255 not 10.0.0.256", "card 4111 1111 1111 1111, 4111 1111 1111 1112", "call +1 (017) 555-7713.", None, "9" * 30_000]
