@@ -18,7 +18,7 @@ from fundlake.plans import funds, registry, report_lines, series
 from fundlake.quality.checks import check_constraints as constraints
 from fundlake.schemas import REPORT_KEYS
 from fundlake.session import new_work_dir
-from fundlake.sinks.tables import replace_partitions, scan_table, table_or_none
+from fundlake.sinks.tables import overwrite_table, read_table, replace_partitions, scan_table, table_or_none
 from fundlake.sinks.tables import write_partitioned as write_by_year
 from fundlake.sources import landing
 from fundlake.sources.archives import archive_contents, select_archives as flag_archives
@@ -36,6 +36,14 @@ def parse_measures(spark: SparkSession, root: str) -> DataFrame:
     return report_lines.parse_measures(landing.report_lines(spark, root))
 
 
+def lost_measure_values(spark: SparkSession, root: str) -> DataFrame:
+    """Measures lost in loading, per archive and reason; each unreadable or too
+    large value is listed with its line in a ``lost_values`` table of this run."""
+    values = report_lines.measure_values(landing.report_lines(spark, root))
+    overwrite_table(values.filter(F.col("outcome").isin("unreadable", "too_large")), new_work_dir(spark, "lost_values"))
+    return report_lines.lost_value_counts(values)
+
+
 def _all_candidates(spark: SparkSession, root: str) -> DataFrame:
     return report_lines.candidate_lines(landing.report_lines(spark, root), landing.archive_listing(spark, root))
 
@@ -121,10 +129,10 @@ def write_partitioned(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "bronze_reports")
     bronze = layers.bronze_reports(spark, root)
     write_by_year(bronze, path, "dt_comptc", mode="full")
-    stored = spark.read.parquet(path)
+    stored = read_table(spark, path)
     restated = stored.filter(F.col("year") == 2025).withColumn("vl_quota", (F.col("vl_quota") * 2).cast("decimal(22,8)"))
     replace_partitions(spark, restated, path, "dt_comptc")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def scan_reports_range(spark: SparkSession, root: str) -> DataFrame:
@@ -142,27 +150,26 @@ def informe_diario_incremental(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "informe_diario")
     bronze = layers.bronze_reports(spark, root, p)
     old = funds.informe_diario(bronze.filter(F.col("dt_comptc") <= F.lit(dt.date(2025, 9, 30))), p.transformed_at)
-    write_by_year(old, path, "dt_comptc", mode="full")
+    replace_partitions(spark, old, path, "dt_comptc", whole=True)
     refresh_informe(spark, path, funds.informe_diario(bronze, p.transformed_at))
-    return spark.read.parquet(path).drop("year")
+    return read_table(spark, path).drop("year")
 
 
 def refresh_informe(spark: SparkSession, path: str, source: DataFrame, lookback_days: int = 30) -> None:
     """Incremental refresh of a stored, year-partitioned silver fund-day table.
 
-    Only the year partitions the replaced rows fall in are rewritten, and
-    they are staged before the stored folders are swapped. A missing or
-    empty target takes the whole source.
+    Only the years that the replaced rows fall in are rewritten, and readers see
+    them all at once. A missing or empty target takes the whole source.
     """
     stored = table_or_none(spark, path)
     if stored is None or stored.isEmpty():
-        write_by_year(source, path, "dt_comptc", mode="full")
+        replace_partitions(spark, source, path, "dt_comptc", whole=True)
         return
     target = stored.drop("year")
     _, delta = incremental_replace(target, source, REPORT_KEYS, "dt_comptc", lookback_days)
     # Target rows of the touched years that the delta does not replace.
     touched = delta.select(F.year("dt_comptc").alias("year")).distinct()
-    t_years = spark.read.parquet(path).join(F.broadcast(touched), "year", "left_semi").drop("year")
+    t_years = read_table(spark, path).join(F.broadcast(touched), "year", "left_semi").drop("year")
     kept = t_years.join(delta.select(*REPORT_KEYS), REPORT_KEYS, "left_anti")
     replace_partitions(spark, kept.unionByName(delta.select(*target.columns)), path, "dt_comptc")
 

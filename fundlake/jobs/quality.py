@@ -62,7 +62,11 @@ def check_freshness(spark: SparkSession, root: str) -> DataFrame:
     return checks.check_freshness(sources, FRESHNESS_AS_OF)
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All declared rules evaluated on the nine stored models."""
-    layout = refresh.refresh_all(spark, root)
+def stored_quality(spark: SparkSession, layout: refresh.Layout) -> DataFrame:
+    """All declared rules evaluated on the nine models as stored."""
     return checks.quality_report(spark, refresh.stored_models(spark, layout), model_rules())
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the nine models, then evaluate all declared rules on them."""
+    return stored_quality(spark, refresh.refresh_all(spark, root))

@@ -15,7 +15,7 @@ from fundlake.jobs import layers
 from fundlake.plans import dashboards as D
 from fundlake.plans import funds, macro, profiles, registry, report_lines, series
 from fundlake.session import new_work_dir
-from fundlake.sinks.tables import overwrite_table
+from fundlake.sinks.tables import overwrite_table, read_table
 from fundlake.sources import landing
 
 # Macro models ------------------------------------------------------------------
@@ -208,7 +208,7 @@ def dashboards_from_stored_gold(spark: SparkSession, root: str) -> DataFrame:
     macro_path, fund_path = new_work_dir(spark, "macro_mensal"), new_work_dir(spark, "fundo_mensal")
     overwrite_table(build_macro_mensal(spark, root), macro_path)
     overwrite_table(build_fundo_mensal(spark, root), fund_path)
-    return D.card_measures(D.all_cards(spark.read.parquet(macro_path), spark.read.parquet(fund_path)))
+    return D.card_measures(D.all_cards(read_table(spark, macro_path), read_table(spark, fund_path)))
 
 
 def approx_distinct_funds_by_month(spark: SparkSession, root: str) -> DataFrame:

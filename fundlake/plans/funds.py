@@ -44,18 +44,30 @@ def informe_diario(bronze: DataFrame, run_ts: Column) -> DataFrame:
     )
 
 
-def fundo_diario(informe: DataFrame, run_ts: Column) -> DataFrame:
+def year_closes(informe: DataFrame) -> DataFrame:
+    """Each fund's last report and its price (which may be NULL) in each year."""
+    by_year = informe.groupBy("cnpj_fundo", F.year("dt_comptc").alias("year"))
+    return by_year.agg(F.max("dt_comptc").alias("dt_comptc"), F.max_by("vl_quota", "dt_comptc").alias("vl_quota"))
+
+
+def fundo_diario(informe: DataFrame, run_ts: Column, closes: DataFrame | None = None) -> DataFrame:
     """Gold fund-day table: previous reported price and the daily return.
 
-    The window is partitioned by fund; after the fund-day dedup a fund has
-    at most one row per calendar day, so a partition is bounded by the
-    length of the history, not by the data volume.
+    Where ``informe`` starts mid-history, ``closes`` holds the :func:`year_closes`
+    of the years before it, so that no older day has to be read. The window is
+    partitioned by fund; after the fund-day dedup a fund has at most one row per
+    calendar day, so a partition is bounded by the length of the history, not by
+    the data volume.
     """
     prev = previous_value("vl_quota", "dt_comptc", ["cnpj_fundo"])
     flow = _checked(F.col("captacao_liquida"), _MAX_22_6, "captacao_liquida")
+    days = informe.select("cnpj_fundo", "dt_comptc", "tp_fundo", "vl_quota", "vl_patrim_liq", "captacao_liquida").withColumn("reported", F.lit(True))
+    if closes is not None:
+        last = closes.groupBy("cnpj_fundo").agg(F.max("dt_comptc").alias("dt_comptc"), F.max_by("vl_quota", "dt_comptc").alias("vl_quota"))
+        days = days.unionByName(last, allowMissingColumns=True)
     return (
-        informe.select("cnpj_fundo", "dt_comptc", "tp_fundo", "vl_quota", "vl_patrim_liq", "captacao_liquida")
-        .withColumn("vl_quota_anterior", prev)
+        days.withColumn("vl_quota_anterior", prev)
+        .filter("reported")
         .select(
             "cnpj_fundo",
             "dt_comptc",
@@ -70,15 +82,23 @@ def fundo_diario(informe: DataFrame, run_ts: Column) -> DataFrame:
     )
 
 
+def month_sums(informe: DataFrame) -> DataFrame:
+    """Fund-day facts rolled up by fund and month, each month from its own days alone."""
+    return rollup_entity_month(informe, "cnpj_fundo", "dt_comptc")
+
+
 def fundo_mensal(informe: DataFrame, fundos_dim: DataFrame, macro_mensal: DataFrame, run_ts: Column) -> DataFrame:
-    """Gold fund-month table.
+    """Gold fund-month table from fund-day facts."""
+    return fund_months(month_sums(informe), fundos_dim, macro_mensal, run_ts)
+
+
+def fund_months(monthly: DataFrame, fundos_dim: DataFrame, macro_mensal: DataFrame, run_ts: Column) -> DataFrame:
+    """Gold fund-month table from the :func:`month_sums` of a whole history.
 
-    One aggregation of the fund-day facts (with a map-side partial step),
-    then a fund-partitioned window over the much smaller monthly rows for
-    the history length, then the manager and the month's benchmarks. The
-    monthly macro table has one row per calendar month, so it is broadcast.
+    A fund-partitioned window over the monthly rows gives the history length;
+    then come the manager and the month's benchmarks. The monthly macro table
+    has one row per calendar month, so it is broadcast.
     """
-    monthly = rollup_entity_month(informe, "cnpj_fundo", "dt_comptc")
     months = F.count(F.lit(1)).over(Window.partitionBy("cnpj_fundo"))
     ret = safe_return("vl_quota_final", "vl_quota_inicial", 6, 8).cast(DecimalType(20, 6))
     monthly = monthly.select(

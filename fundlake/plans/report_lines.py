@@ -76,6 +76,35 @@ def _dec(t: str) -> tuple[int, int]:
     return int(p), int(s)
 
 
+def measure_values(lines: DataFrame) -> DataFrame:
+    """Each published measure of every accepted line, with what became of it.
+
+    ``outcome`` is ``kept``, or why loading gives NULL: ``missing``, ``too_large``
+    for its column, or ``unreadable``.
+    """
+    ok = classify_lines(distinct_lines(lines)).filter(F.col("status") == "ok")
+    typed = {m: parse_decimal(m, *_dec(t)) for m, t in REPORT_MEASURES.items()} | {"nr_cotst": parse_int("nr_cotst")}
+    pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("column_name"), F.col(m).alias("value"), c.isNotNull().alias("kept")) for m, c in typed.items()]))
+    values = ok.select(*LINE_ID, pairs.alias("v")).select(*LINE_ID, "v.*")
+    text = strip_key("value")
+    # A decimal comma is read in every column but the holder count.
+    number = F.when(F.col("column_name") == "nr_cotst", text).otherwise(F.translate(text, ",", "."))
+    outcome = (
+        F.when(F.col("kept"), "kept")
+        .when(text.isNull() | F.lower(text).isin("nan", "none", "na"), "missing")
+        .when(number.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), "too_large")
+        .otherwise("unreadable")
+    )
+    return values.select(*LINE_ID, "column_name", "value", outcome.alias("outcome"))
+
+
+def lost_value_counts(values: DataFrame) -> DataFrame:
+    """Per file and measure, the values of :func:`measure_values` that were lost, by reason."""
+    return values.groupBy("source_file", "column_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), *[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in ("missing", "unreadable", "too_large")]
+    )
+
+
 def candidate_lines(lines: DataFrame, listing: DataFrame, archives: DataFrame | None = None) -> DataFrame:
     """Lines of each archive's first CSV member, with the archive's period.
 

@@ -1,8 +1,9 @@
-"""Table sinks: full refresh, year-partitioned writes, staged partition
-replacement, range scans and a JDBC round trip."""
+"""Table sinks: refreshes of whole tables and single years that switch in one step,
+year-partitioned appends, range scans and a JDBC round trip."""
 
 from fundlake.sinks.tables import (
     overwrite_table,
+    read_table,
     replace_partitions,
     scan_table,
     write_partitioned,
@@ -12,6 +13,7 @@ from fundlake.sinks.jdbc import read_jdbc, write_jdbc
 __all__ = [
     "overwrite_table",
     "read_jdbc",
+    "read_table",
     "replace_partitions",
     "scan_table",
     "write_jdbc",

@@ -1,33 +1,63 @@
-"""Parquet table sinks."""
+"""Parquet table sinks.
+
+A refreshed table keeps its rows, or each year of them, in one of two slots below its
+folder. New rows go to the slot that readers don't see; then one small file that names the
+slots is replaced. So a reader finds the whole old or the whole new table, whenever a write
+fails, and a table may be computed from itself. Append-only tables are plain Parquet until
+their first refresh. Read both kinds with :func:`read_table`.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from fundlake.session import new_work_dir, path_exists, remove_own_dir
+from fundlake.session import path_exists
 
+_POINTER = "_slots.json"
+_WHOLE = "whole"
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Full refresh of a table.
 
-    Where one is stored already, the new rows are computed into a staging
-    folder first: a refresh that fails leaves the old table readable, and
-    ``df`` may be computed from the table itself.
-    """
-    spark = df.sparkSession
-    if not path_exists(spark, path):
-        df.write.parquet(path)
-        return
-    stage = new_work_dir(spark, "stage")
+def _pointer(spark: SparkSession, path: str) -> dict | None:
+    """``schema`` and, for each year or the whole table, the slot in use; None for plain Parquet."""
+    jvm, file = spark._jvm, f"{path.rstrip('/')}/{_POINTER}"
+    if not path_exists(spark, file):
+        return None
+    p = jvm.org.apache.hadoop.fs.Path(file)
+    stream = p.getFileSystem(spark._jsc.hadoopConfiguration()).open(p)
     try:
-        df.write.parquet(stage)
-        spark.read.schema(df.schema).parquet(stage).write.mode("overwrite").parquet(path)
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
-        remove_own_dir(spark, stage)
+        stream.close()
+
+
+def _switch(spark: SparkSession, path: str, schema: StructType, slots: dict[str, str]) -> None:
+    """Point readers at ``slots``, in one step."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    target, draft = (jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}") for name in (_POINTER, f"{_POINTER}.draft"))
+    stream = target.getFileSystem(conf).create(draft, True)
+    stream.write(bytearray(json.dumps({"schema": schema.jsonValue(), "slots": slots}).encode()))
+    stream.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, options)
+
+
+def _other(slot: str | None) -> str:
+    return "b" if slot == "a" else "a"
+
+
+def overwrite_table(df: DataFrame, path: str) -> None:
+    """Full refresh of a table; ``df`` may be computed from the table itself."""
+    spark = df.sparkSession
+    slot = _other((_pointer(spark, path) or {"slots": {}})["slots"].get(_WHOLE))
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/slot={slot}")
+    _switch(spark, path, df.schema, {_WHOLE: slot})
 
 
 def with_year(df: DataFrame, date_col: str, year_col: str = "year") -> DataFrame:
@@ -38,11 +68,20 @@ def write_partitioned(df: DataFrame, path: str, date_col: str, mode: str = "repl
     """Write rows partitioned by the year of ``date_col``.
 
     ``mode="replace"`` overwrites only the year partitions present in ``df``
-    (dynamic partition overwrite); ``"append"`` adds files; ``"full"``
-    rewrites the whole table. Rows are rebalanced by year before the write:
-    small years share a task and a large one is split over several.
+    (dynamic partition overwrite) and ``"full"`` the whole of a plain table;
+    ``"append"`` adds files to any table. Rows are rebalanced by year before the
+    write: small years share a task and a large one is split over several.
     """
+    spark = df.sparkSession
     out = with_year(df, date_col, year_col) if year_col not in df.columns else df
+    pointer = _pointer(spark, path) if mode == "append" else None
+    if pointer is not None:
+        known = [int(y) for y in pointer["slots"]]
+        in_use = _slot_column(year_col, pointer["slots"])
+        old = out.filter(F.col(year_col).isin(known)).hint("rebalance", year_col).withColumn("slot", in_use)
+        old.write.partitionBy("slot", year_col).mode("append").parquet(path)
+        replace_partitions(spark, out.filter(~F.col(year_col).isin(known)), path, date_col, year_col)
+        return
     out = out.hint("rebalance", year_col)
     w = out.write.partitionBy(year_col)
     if mode == "append":
@@ -53,23 +92,54 @@ def write_partitioned(df: DataFrame, path: str, date_col: str, mode: str = "repl
         w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, date_col: str, year_col: str = "year") -> None:
-    """Stage ``df`` first, then swap in only the year partitions it holds.
+def _slot_column(year_col: str, slots: dict[str, str]):
+    """The slot of each row's year, ``a`` where ``slots`` has none."""
+    return F.when(F.col(year_col).isin([int(y) for y, slot in slots.items() if slot == "b"]), "b").otherwise("a")
+
 
-    ``df`` may be computed from the table at ``path`` itself: it is written
-    to a staging folder first, because overwriting a path that is being read
-    would destroy the input mid-write. Without rows nothing changes.
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, path: str, date_col: str, year_col: str = "year", whole: bool = False
+) -> None:
+    """Replace the years that ``df`` holds, all at once; with ``whole``, drop all other years.
+
+    ``df`` may be computed from the table itself. Unless ``whole``, nothing changes
+    without rows.
     """
-    stage = new_work_dir(spark, "stage")
-    try:
-        out = df if year_col in df.columns else with_year(df, date_col, year_col)
-        write_partitioned(out, stage, date_col, mode="full", year_col=year_col)
-        staged = spark.read.schema(out.schema).parquet(stage)
-        if staged.isEmpty():
-            return
-        write_partitioned(staged, path, date_col, mode="replace", year_col=year_col)
-    finally:
-        remove_own_dir(spark, stage)
+    out = df if year_col in df.columns else with_year(df, date_col, year_col)
+    out = out.select(*[c for c in out.columns if c != year_col], year_col)
+    pointer = _pointer(spark, path)
+    if pointer is None and not whole:
+        plain = table_or_none(spark, path)
+        if plain is not None:  # its other years move along
+            out = plain.join(out.select(year_col).distinct(), year_col, "left_anti").select(*out.columns).unionByName(out)
+    slots = pointer["slots"] if pointer else {}
+    seen = Observation()
+    hidden = _slot_column(year_col, {year: _other(slot) for year, slot in slots.items()})
+    rows = out.hint("rebalance", year_col).observe(
+        seen, F.collect_set(year_col).alias("years"), F.count_if(F.col(year_col).isNull()).alias("undated")
+    )
+    w = rows.withColumn("slot", hidden).write.partitionBy("slot", year_col)
+    w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    if seen.get["undated"]:
+        raise ValueError(f"{seen.get['undated']} rows without {date_col}")
+    written = {str(year): _other(slots.get(str(year), "b")) for year in seen.get["years"]}
+    if written or whole or pointer is None:
+        _switch(spark, path, out.schema, written if whole else {**slots, **written})
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table as it is now. It stays readable until the second refresh after this."""
+    pointer = _pointer(spark, path)
+    if pointer is None:
+        return spark.read.parquet(path)
+    schema, slots, folder = StructType.fromJson(pointer["schema"]), pointer["slots"], path.rstrip("/")
+    if _WHOLE in slots:
+        return spark.read.schema(schema).parquet(f"{folder}/slot={slots[_WHOLE]}")
+    if not slots:
+        return spark.createDataFrame([], schema)
+    years = [f"{folder}/slot={slot}/{schema.names[-1]}={year}" for year, slot in slots.items()]
+    with_slot = StructType([*schema.fields]).add("slot", StringType())
+    return spark.read.schema(with_slot).option("basePath", folder).parquet(*years).select(*schema.names)
 
 
 def scan_table(
@@ -85,7 +155,7 @@ def scan_table(
     The range is applied to the year partition column as well as to the
     date, so only the touched year folders are listed and read.
     """
-    df = spark.read.parquet(path)
+    df = read_table(spark, path)
     if date_col is None:
         return df
     has_year = year_col in df.columns
@@ -103,7 +173,7 @@ def scan_table(
 def table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table, or None if there is none yet or it holds no files."""
     try:
-        return spark.read.parquet(path)
+        return read_table(spark, path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.parsing import parse_int
 from fundlake.jobs.ingest import refresh_informe
 from fundlake.jobs.refresh import Layout, load_registry_file
-from fundlake.sinks.tables import overwrite_table, replace_partitions, table_or_none, write_partitioned
+from fundlake.sinks.tables import overwrite_table, read_table, replace_partitions, table_or_none, write_partitioned
 from fundlake.sources.zipped import scan_archives, split_scan
 
 
@@ -30,14 +30,14 @@ def test_refresh_of_missing_empty_and_quiet_targets(spark, tmp_path):
     path, rows = str(tmp_path / "t"), _days(spark, 50)
     assert table_or_none(spark, path) is None
     refresh_informe(spark, path, rows)
-    assert spark.read.parquet(path).count() == 50
+    assert read_table(spark, path).count() == 50
     refresh_informe(spark, path, rows.filter("false"))
     replace_partitions(spark, rows.filter("false"), path, "dt_comptc")
-    assert spark.read.parquet(path).count() == 50
+    assert read_table(spark, path).count() == 50
     empty = str(tmp_path / "e")
     write_partitioned(rows.filter("false"), empty, "dt_comptc", mode="full")
     refresh_informe(spark, empty, rows)
-    assert spark.read.parquet(empty).agg(F.max("dt_comptc")).first()[0] == dt.date(2024, 2, 19)
+    assert read_table(spark, empty).agg(F.max("dt_comptc")).first()[0] == dt.date(2024, 2, 19)
 
 
 def test_a_failed_refresh_keeps_the_table(spark, tmp_path):
@@ -45,19 +45,23 @@ def test_a_failed_refresh_keeps_the_table(spark, tmp_path):
     overwrite_table(rows, path)
     with pytest.raises(Exception, match="made up"):
         overwrite_table(rows.withColumn("v", F.raise_error(F.lit("failure made up for the test")).cast("double")), path)
-    assert spark.read.parquet(path).count() == 20
-    overwrite_table(spark.read.parquet(path).filter("cnpj_fundo < '2'"), path)
-    assert spark.read.parquet(path).count() == 12
+    assert read_table(spark, path).count() == 20
+    overwrite_table(read_table(spark, path).filter("cnpj_fundo < '2'"), path)
+    assert read_table(spark, path).count() == 12
 
 
 def test_a_second_refresh_rewrites_only_its_years(spark, tmp_path):
     path = str(tmp_path / "t")
     rows = _days(spark, 300, "2023-01-01").unionByName(_days(spark, 300))
     refresh_informe(spark, path, rows)
-    before = {f.name for f in (tmp_path / "t" / "year=2023").iterdir()}
+
+    def files():
+        return {r.f for r in read_table(spark, path).filter("year = 2023").select(F.input_file_name().alias("f")).distinct().collect()}
+
+    before = files()
     refresh_informe(spark, path, rows.withColumn("v", F.lit(7.0)))
-    assert {f.name for f in (tmp_path / "t" / "year=2023").iterdir()} == before
-    assert spark.read.parquet(path).filter("v = 7").agg(F.min("dt_comptc")).first()[0] == dt.date(2024, 9, 26)
+    assert files() == before
+    assert read_table(spark, path).filter("v = 7").agg(F.min("dt_comptc")).first()[0] == dt.date(2024, 9, 26)
 
 
 def test_registry_file_is_applied_whole_or_not_at_all(spark, tmp_path):
