@@ -21,17 +21,23 @@ from pyspark.sql import functions as F
 
 from fundlake.llm.common import prepare_workers, staged, table
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# A page's head may lack its end tag, so its parts are hidden one by one.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Quotes enclose a value only after an equals sign.
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>")
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 CONTAINERS = frozenset("html body main article section div table tbody tr td th ul ol dl nav header footer aside form figure details dialog menu".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr del".split())
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button".split())
-_FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|alert|popup|modal|menu|nav|navbar|navigation|breadcrumbs?|"
-    r"header|masthead|footer|sidebar|side|widget|related|recommended|share|sharing|social|comments?|replies|disqus|newsletter|subscribe|search|login|pagination)(?:$|[\s_-])",
-    re.I,
-)
+#: Names of what articles hold besides their content, and of other page furniture.
+_INSERTED = "ads?|adverts?|advertisement|sponsored|promo|cookies?|related|recommended|share|sharing|social|comments?|replies|disqus|newsletter|subscribe"
+_OTHERS = "banner|consent|notice|alert|popup|modal|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|sidebar|side|widget|search|login|pagination"
+_FURNITURE = re.compile(rf"(?:^|[\s_-])(?:{_INSERTED}|{_OTHERS})(?:$|[\s_-])", re.I)
+#: In an article, post-header or side-effects are content: only whole names count, or classes that begin with an insert's.
+_WHOLE = re.compile(rf"(?<!\S)(?:{_INSERTED}|{_OTHERS})(?!\S)", re.I)
+_BEGINNING = re.compile(rf"(?<!\S)(?:{_INSERTED})[_-]", re.I)
+#: A form around any of these is the whole page's.
+_PAGE_PARTS = re.compile(r"</form\s*>|<(?:article|main|nav|header|footer|h1)\b", re.I)
 #: Classes that tell a state, such as has-sidebar or comments-open, not what a container is.
 _STATE = re.compile(r"(?<!\S)(?:(?:has|no|not|with|without|is|show|hide)[-_]\S+|\S+[-_](?:open|opened|closed|enabled|disabled|active|inactive))(?!\S)", re.I)
 #: Containers of the content itself, whatever their classes say.
@@ -42,6 +48,18 @@ _BESIDE = re.compile(r"(?:^|[\s_-])(?:menu|nav|navbar|navigation|header|masthead
 MOST = 0.6
 
 
+def _is_furniture(tag: str, names: dict[str, str], in_article: bool) -> bool:
+    """Whether a tag with these class, id and role names holds something other than content."""
+    if tag in CONTENT_TAGS or tag == "header" and in_article:
+        return False
+    if tag in FURNITURE_TAGS or tag == "header":
+        return True
+    told = _STATE.sub(" ", " ".join(names.values()))
+    if in_article:
+        return bool(_WHOLE.search(told) or _BEGINNING.search(_STATE.sub(" ", names.get("class", ""))))
+    return bool(_FURNITURE.search(told))
+
+
 def blocks(page: str | None) -> tuple[list[tuple[tuple[str, ...], str]], set[tuple[str, ...]]]:
     """Text blocks in page order, without furniture, each with its containers' path; and
     the paths of what stands beside the content: page furniture and lists of links."""
@@ -50,13 +68,13 @@ def blocks(page: str | None) -> tuple[list[tuple[tuple[str, ...], str]], set[tup
     stack: list[tuple[str, str, bool]] = []
     pieces: list[str] = []
     beside: set[tuple[str, ...]] = set()
-    link, linked = False, 0
+    link, linked, dropped = False, 0, False
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not (stack and stack[-1][2]):
+        if text and not dropped and not (stack and stack[-1][2]):
             path = tuple(name for _, name, _ in stack)
             out.append((path, text))
             if 2 * linked > len(text) and stack and stack[-1][0] in ("ul", "ol"):
@@ -76,14 +94,21 @@ def blocks(page: str | None) -> tuple[list[tuple[tuple[str, ...], str]], set[tup
         if not name or name in INLINE:
             continue
         close()
+        each = {} if tag[1] else {kind.lower(): "".join(value) for kind, *value in _NAMES.findall(tag[3])}
+        in_article = any(t == "article" for t, _, _ in stack)
+        dropped = False
         if name not in CONTAINERS and name != "button":
+            # A paragraph or heading ends at the next block.
+            dropped = bool(each) and _is_furniture(name, each, True)
             continue
         if not tag[1]:
-            names = " ".join("".join(filter(None, m)) for m in _NAMES.findall(tag[3]))
-            # A header inside an article holds its title.
-            furniture = name in FURNITURE_TAGS or name not in CONTENT_TAGS and bool(_FURNITURE.search(_STATE.sub(" ", names))) or name == "header" and not any(t == "article" for t, _, _ in stack)
+            names = " ".join(each.values())
+            furniture = _is_furniture(name, each, in_article)
+            if name == "form":
+                inner = _PAGE_PARTS.search(page, at)
+                furniture = inner is None or inner[0].startswith("</")
             stack.append((name, re.sub(r"\d+", "0", f"{name}.{names}" if names else name), furniture or bool(stack) and stack[-1][2]))
-            if furniture and (name in ("nav", "footer", "aside", "header") or _BESIDE.search(names)):
+            if furniture and (name in ("nav", "footer", "aside", "header") or not in_article and _BESIDE.search(names)):
                 beside.add(tuple(name for _, name, _ in stack))
         elif any(t == name for t, _, _ in stack):
             while stack.pop()[0] != name:
