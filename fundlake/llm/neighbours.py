@@ -9,7 +9,8 @@ left out of the index and no task holds more than a pair of blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ class PrefixForest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         norms = (vectors**2).sum(1)
+        self.rounding = 1e-12 * np.sqrt(norms.max())
         # One more dimension makes all vectors equally long, so the largest product is the nearest.
         self.mean = vectors.mean(0)
         raised = np.column_stack([vectors - self.mean, np.sqrt(norms.max() - norms)])
@@ -50,7 +52,8 @@ class PrefixForest:
                 start = s[open_] >> np.uint64(dropped) << np.uint64(dropped)
                 low[t, open_] = np.searchsorted(values, start, "left")
                 high[t, open_] = np.searchsorted(values, start + (np.uint64(1) << np.uint64(dropped)) - np.uint64(1), "right")
-            open_ &= (high - low).sum(0) < max(GATHERED * len(self.ids), k + 1)
+            # The widest tree's candidates are all different: the query itself and k more.
+            open_ &= ((high - low).sum(0) < GATHERED * len(self.ids)) | ((high - low).max(0) < min(k + 1, len(self.ids)))
             if not open_.any():
                 break
         for i, q in enumerate(ids):
@@ -58,18 +61,25 @@ class PrefixForest:
             for order, a, b in zip(self.orders, low[:, i], high[:, i]):
                 found[order[a:b]] = True
             at = np.flatnonzero(found & (self.ids != q))
+            # A fast product leaves the few that can be among the best, with room for its rounding.
+            near = self.vectors[at] @ queries[i]
+            if len(at) > k:
+                at = at[near >= np.partition(near, -k)[-k] - self.rounding * np.linalg.norm(queries[i])]
             score = (self.vectors[at] * queries[i]).sum(1)
             best = np.lexsort((self.ids[at], -score))[:k]
             yield int(q), self.ids[at][best], score[best]
 
 
-def _packed(vectors: DataFrame, blocks: int, name: str) -> DataFrame:
+def _packed(vectors: DataFrame, name: str, build: Callable[[np.ndarray, np.ndarray], object]) -> DataFrame:
+    """One row for each block of vectors, with what ``build`` makes of its ids and vectors."""
+    blocks = vectors.count() // BLOCK_ROWS + 1
+
     def pack(rows: pa.Table) -> pa.Table:
-        x = np.array(rows["vector"].to_pylist(), np.float64)
-        return pa.table({"block": rows["block"][:1].cast(pa.int64()), "ids": pa.array([rows["vec_id"].to_numpy().tobytes()], pa.binary()), "vectors": pa.array([x.tobytes()], pa.binary())})
+        x = rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+        return pa.table({name: pa.array([pickle.dumps(build(rows["vec_id"].to_numpy(), x))], pa.binary())})
 
     keyed = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    return staged(keyed.groupBy("block").applyInArrow(pack, "block long, ids binary, vectors binary").toDF(name, f"{name}_ids", f"{name}_vectors"), name)
+    return staged(keyed.groupBy("block").applyInArrow(pack, f"{name} binary"), name)
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -82,16 +92,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     prepare_workers(spark)
     usable = "vec_id is not null and vector is not null and exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     sides = [df.selectExpr("cast(vec_id as long) vec_id", "cast(vector as array<double>) vector").filter(usable) for df in (vectors, queries)]
-    base, asked = (_packed(df, df.count() // BLOCK_ROWS + 1, name) for df, name in zip(sides, ("base", "asked")))
+    # Each block's forest is grown once and stored.
+    base, asked = _packed(sides[0], "forest", PrefixForest), _packed(sides[1], "asked", lambda ids, x: (ids, x))
     # Blocks meet blocks: every query must see every part of the index.
     pairs = base.crossJoin(asked).repartition(max(1, base.count() * asked.count()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, x, asked_ids, y = (np.frombuffer(batch[c][i].as_buffer(), kind) for c, kind in (("base_ids", np.int64), ("base_vectors", np.float64), ("asked_ids", np.int64), ("asked_vectors", np.float64)))
-                forest = PrefixForest(ids, x.reshape(len(ids), -1))
-                for q, near, score in forest.search(asked_ids, y.reshape(len(asked_ids), -1), k):
+                forest, (ids, x) = (pickle.loads(batch[c][i].as_buffer()) for c in ("forest", "asked"))
+                for q, near, score in forest.search(ids, x, k):
                     yield pa.record_batch({"query_id": pa.array(np.full(len(near), q)), "vec_id": pa.array(near), "score": pa.array(score)})
 
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
