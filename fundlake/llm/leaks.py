@@ -146,7 +146,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 half = _half_of(at, first, start)
                 begins = np.flatnonzero(np.diff(half, prepend=-1))
                 latent = np.zeros((start[-1] + 1, RANK), np.float32)
-                latent[half[begins]] = np.add.reduceat(space[feature], begins)
+                # First words of all halves, then second ones: far faster than half by half.
+                sizes, sums = np.diff(begins, append=len(half)), space[feature[begins]]
+                for nth in range(1, sizes.max()):
+                    longer = np.flatnonzero(sizes > nth)
+                    sums[longer] += space[feature[begins[longer] + nth]]
+                latent[half[begins]] = sums
                 inner = np.ones(start[-1], bool)
                 inner[start[1:][start[1:] > 0] - 1] = False
                 latent[:-1][inner] += latent[1:][inner]

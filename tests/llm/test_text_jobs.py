@@ -180,6 +180,42 @@ def test_content_is_no_furniture_for_its_state(tag):
     assert pages.main_text(page, None) == "Text"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><header class='entry-header'><h1>Title</h1></header><p>Text</p></article>", "Title\nText"),
+        ("<article><div class='post-header'><h1>Title</h1></div><p>Text</p></article>", "Title\nText"),
+        ("<article><p>Text</p><section id='side-effects'><p>More</p></section></article>", "Text\nMore"),
+        ("<html><head><title>Name</title><meta charset=utf-8><body><p>Text</p>", "Text"),
+        ("<title>Name</title><p>Text", "Text"),
+        ("<body><form action=/><nav>Menu</nav><h1>Title</h1><p>Text</p></form></body>", "Title\nText"),
+        ("<body><p>Text of the page</p><form><p>Your name</p><input></form></body>", "Text of the page"),
+        ("<article><p>Text</p><p class='advert'>Buy <b>now</b></p><p>More</p></article>", "Text\nMore"),
+        ("<article><p title=it's>Text</p><p title=\"a > b\">More</p></article>", "Text\nMore"),
+        ("<article><p>Text</p><div class='comment-list'><p>Nice</p></div><div class='share'>Share</div></article>", "Text"),
+    ],
+)
+def test_main_text_keeps_whole_articles(page, text):
+    path, _ = pages.best_container(*pages.blocks(page))
+    assert pages.main_text(page, None) == pages.main_text(page, ">".join(path)) == text
+
+
+@pytest.mark.parametrize("count", [2, 12, 22, 60, 150])
+def test_small_tables_give_all_neighbours(spark, count):
+    rng = np.random.default_rng(count)
+    clustered = np.repeat(rng.standard_normal((5, 8)), count // 5 + 1, 0)[:count] + 1e-3 * rng.standard_normal((count, 8))
+    for x in (rng.standard_normal((count, 8)), clustered):
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+        found = {}
+        for r in neighbours.nearest(vectors, vectors).collect():
+            found.setdefault(r.query_id, []).append(r.vec_id)
+        assert {len(set(near)) for near in found.values()} == {min(20, count - 1)} and len(found) == count
+        products = x @ x.T
+        np.fill_diagonal(products, -np.inf)
+        best = np.argsort(-products, 1)[:, : min(20, count - 1)]
+        assert np.mean([len(set(best[q]) & set(near)) / len(near) for q, near in found.items()]) >= 0.9
+
+
 def test_toxicity_on_unseen_documents(spark):
     # "grumf" with changing endings stands for a toxic stem.
     rng, texts = random.Random(8), _texts(600, seed=9)
