@@ -11,9 +11,10 @@ are its length and the mean evidence of all its words and of its strongest ones.
 logistic model, fitted on labelled documents that the letter models haven't seen, turns
 them into a probability.
 
-The letter models count all other labelled documents, so they grow with them and stay
-in tables. Workers hold the evidence of the most frequent words only; all other words
-are looked up by joins.
+The letter models count all other labelled documents, so they grow with them. Up to a
+checked size, workers hold them as sorted arrays and score every word where it is read.
+Beyond it they stay in tables: workers hold the evidence of the most frequent words, and
+all other words are looked up by joins, with the same result.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ ORDER = 8
 DISCOUNT = 0.9
 #: Labelled documents for the logistic model's few weights, at most: those with the smallest hashes.
 CALIBRATION_DOCUMENTS = 5_000
-#: Frequent words whose evidence every worker holds.
+#: Entries of the letter models that workers hold, 16 bytes each, at most; larger models are joined.
+HELD_ENTRIES = 16_000_000
+#: Words whose evidence a worker remembers.
 REMEMBERED_WORDS = 300_000
 #: Means are taken over so many of a document's strongest words.
 STRONGEST = (1, 4, 16)
@@ -125,29 +128,97 @@ def _frequent(words: DataFrame) -> DataFrame:
     return words.filter(documents >= least).select("word")
 
 
+def _endings(words: list[str], longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each character of ``words``, a hash of the up to ``longest`` characters that end there; and the words' starts."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    starts = np.cumsum(lengths) - lengths
+    place = np.arange(len(codes)) - np.repeat(starts, lengths)
+    hashes = np.zeros(len(codes), np.uint64)
+    for back in range(longest - 1, -1, -1):
+        at = np.flatnonzero(place >= back)
+        mixed = (hashes[at] + codes[at - back]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes[at] = mixed ^ (mixed >> np.uint64(29))
+    return hashes, starts
+
+
+class _Values:
+    """Numbers by n-gram, held as sorted hashes."""
+
+    def __init__(self, rows: DataFrame):
+        """``rows`` has ``gram`` and ``value``; tasks hash the n-grams, so that only numbers are gathered."""
+
+        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    hashes, starts = _endings(batch["gram"].to_pylist(), ORDER)
+                    last = np.append(starts[1:], len(hashes)) - 1
+                    yield pa.record_batch({"hash": pa.array(hashes[last].view(np.int64)), "value": batch["value"]})
+
+        table = rows.select("gram", "value").mapInArrow(hashed, "hash long, value double").toArrow()
+        hashes = table["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.values = hashes[order], table["value"].to_numpy()[order]
+
+    def get(self, hashes: np.ndarray, default: np.ndarray | float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), default)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.values[at], default)
+
+
+class _HeldModels:
+    """Evidence of any word, from the letter models in memory."""
+
+    def __init__(self, letters: DataFrame):
+        seen = letters.select("context", F.explode("letters").alias("letter", "value"))
+        self.seen = _Values(seen.selectExpr("concat(context, letter) gram", "value"))
+        self.unseen = _Values(letters.selectExpr("context gram", "unseen value"))
+
+    def evidence(self, words: list[str]) -> np.ndarray:
+        words = [f"^{word}$" for word in words]
+        grams, starts = _endings(words, ORDER)
+        contexts = np.roll(_endings(words, ORDER - 1)[0], 1)
+        each = self.seen.get(grams, self.unseen.get(contexts, 0.0))
+        each[starts] = 0
+        return np.add.reduceat(each, starts)
+
+
 class LetterModels:
-    """The letters' evidence as a table, and that of frequent words in memory."""
+    """The letters' evidence as a table, and in memory all of it or that of frequent words."""
 
     def __init__(self, labelled: DataFrame):
         words = staged(_word_counts(labelled), "words")
         self.letters = staged(letter_evidence(words), "evidence")
-        frequent = word_evidence(_frequent(words), self.letters).toArrow()
-        self.frequent = labelled.sparkSession.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), frequent["evidence"].to_pylist())))
-
-    def features(self, documents: DataFrame) -> DataFrame:
-        """``doc_id`` and the features ``x`` of every row; a text without words has zeros."""
-        shared, strongest = self.frequent, STRONGEST[-1]
+        entries = self.letters.agg(F.sum(F.size("letters") + 1)).first()[0] or 0
+        self.whole = entries <= HELD_ENTRIES
+        if self.whole:
+            held = _HeldModels(self.letters)
+        else:
+            frequent = word_evidence(_frequent(words), self.letters).toArrow()
+            held = dict(zip(frequent["word"].to_pylist(), frequent["evidence"].to_pylist()))
+        self.held = labelled.sparkSession.sparkContext.broadcast(held)
+
+    def _look_up(self, documents: DataFrame) -> DataFrame:
+        """Per row: words, the sum and the strongest of the evidence held of them, and the words without."""
+        shared, whole, strongest = self.held, self.whole, STRONGEST[-1]
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            frequent = shared.value
+            known = {} if whole else shared.value
             for batch in (part for b in batches for part in slices(b)):
+                texts = [_words(text) for text in batch["text"].to_pylist()]
+                if whole:
+                    if len(known) > REMEMBERED_WORDS:
+                        known.clear()
+                    new = list(set().union(*texts).difference(known))
+                    if new:
+                        known.update(zip(new, shared.value.evidence(new).tolist()))
                 size, total, top, others = [], [], [], []
-                for text in batch["text"].to_pylist():
-                    found = _words(text)
-                    each = np.fromiter(map(frequent.get, found, repeat(np.nan)), float, len(found))
-                    new = np.isnan(each)
-                    others.append([found[i] for i in np.flatnonzero(new)])
-                    each = each[~new]
+                for found in texts:
+                    each = np.fromiter(map(known.get, found, repeat(np.nan)), float, len(found))
+                    missing = np.isnan(each)
+                    others.append([found[i] for i in np.flatnonzero(missing)])
+                    each = each[~missing]
                     size.append(len(found))
                     total.append(each.sum())
                     top.append(np.partition(each, len(each) - strongest)[-strongest:] if len(each) > strongest else each)
@@ -155,12 +226,20 @@ class LetterModels:
                 yield pa.record_batch(columns, ["doc_id", "size", "total", "top", "others"])
 
         kind = documents.schema["doc_id"].dataType.simpleString()
-        rows = documents.select("doc_id", "text").mapInArrow(look_up, f"doc_id {kind}, size long, total double, top array<double>, others array<string>")
+        return documents.select("doc_id", "text").mapInArrow(look_up, f"doc_id {kind}, size long, total double, top array<double>, others array<string>")
+
+    def _join_others(self, rows: DataFrame) -> DataFrame:
+        """Add ``more``, the evidence of each row's ``others``."""
         rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
         others = rows.select("row", F.explode("others").alias("word"))
         evidence = staged(word_evidence(others.select("word").distinct(), self.letters), "others")
         others = others.join(evidence, "word").groupBy("row").agg(F.collect_list("evidence").alias("more"))
-        rows = rows.drop("others").join(others, "row", "left").withColumn("more", F.expr("coalesce(more, array())"))
+        return rows.join(others, "row", "left").withColumn("more", F.expr("coalesce(more, array())"))
+
+    def features(self, documents: DataFrame) -> DataFrame:
+        """``doc_id`` and the features ``x`` of every row; a text without words has zeros."""
+        rows = self._look_up(documents)
+        rows = rows.withColumn("more", F.expr("cast(array() as array<double>)")) if self.whole else self._join_others(rows)
         rows = rows.withColumn("top", F.expr("sort_array(concat(top, more), false)"))
         add = "aggregate({}, 0D, (a, b) -> a + b)".format
         means = ", ".join(f"{add(f'slice(top, 1, {n})')} / {n}" for n in STRONGEST)

@@ -228,6 +228,21 @@ def test_toxicity_on_unseen_documents(spark):
     assert scores[600] == scores[601] < 0.5
 
 
+def test_toxicity_is_the_same_whether_models_are_held_or_joined(spark, monkeypatch):
+    # Made-up words; "grumf" stands for a toxic stem.
+    rows = [(i, f"calm words nummer{i} über" + (f" grumf{chr(97 + i % 7)}" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(90)]
+    labelled = spark.createDataFrame([*rows, (90, None, 0), (91, "", 0)], "doc_id long, text string, toxic int")
+    new = spark.createDataFrame([(1, "neue grumfzz words"), (2, "日本語 calm"), (3, None), (4, "123 !")], "doc_id long, text string")
+
+    def scores():
+        return {r.doc_id: r.score for r in toxicity.score_toxicity(new, toxicity.fit_toxicity(labelled, labelled)).collect()}
+
+    held = scores()
+    monkeypatch.setattr(toxicity, "HELD_ENTRIES", 0)
+    monkeypatch.setattr(toxicity, "REMEMBERED_WORDS", 5)
+    assert held == pytest.approx(scores(), abs=1e-9) and held[1] > 0.5 > held[2]
+
+
 def test_toxicity_learns_from_every_labelled_document(spark):
     # Made-up words stand for toxic ones; "grumf" is in the last few of many labelled documents only.
     ids = [r.id for r in spark.range(22_000).orderBy(F.xxhash64("id")).collect()]
