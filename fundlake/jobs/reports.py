@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake.jobs import layers
 from fundlake.plans import dashboards as D
-from fundlake.plans import funds, macro, profiles, registry, report_lines, series
+from fundlake.plans import funds, macro, profiles, registry, report_lines, series, track_records
 from fundlake.session import new_work_dir
 from fundlake.sinks.tables import overwrite_table, read_table
 from fundlake.sources import landing
@@ -203,6 +203,36 @@ def fund_fx_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return profiles.fx_sensitivity(D.filter_eligible(build_fundo_mensal(spark, root)), build_macro_mensal(spark, root))
 
 
+def fund_months_as_then_registered(spark: SparkSession, root: str) -> DataFrame:
+    """Fund-months with the status, fee and manager registered at the time."""
+    return track_records.months_as_registered(build_fundo_mensal(spark, root), registry_history(spark, root))
+
+
+def manager_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """How net assets concentrate on managers, each month under its manager of the time."""
+    return track_records.manager_market_share(fund_months_as_then_registered(spark, root))
+
+
+def fund_trailing_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returns over 1 to 60 months up to the last complete month, beside the policy rate."""
+    return track_records.trailing_returns(build_informe_diario(spark, root), build_selic_daily(spark, root), dt.date(2025, 12, 1))
+
+
+def performance_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """Whether funds that did well against their peers do so again the next year."""
+    return track_records.performance_persistence(build_informe_diario(spark, root))
+
+
+def fund_redemption_stress(spark: SparkSession, root: str) -> DataFrame:
+    """The 30 days in which each fund lost the largest share of its assets to redemptions."""
+    return track_records.redemption_stress(build_informe_diario(spark, root))
+
+
+def fund_report_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Times in which a living fund failed to report although the market did."""
+    return track_records.report_gaps(build_informe_diario(spark, root))
+
+
 def dashboards_from_stored_gold(spark: SparkSession, root: str) -> DataFrame:
     """Write the two monthly gold tables, then compute every card from them."""
     macro_path, fund_path = new_work_dir(spark, "macro_mensal"), new_work_dir(spark, "fundo_mensal")
