@@ -233,6 +233,11 @@ def fund_report_gaps(spark: SparkSession, root: str) -> DataFrame:
     return track_records.report_gaps(build_informe_diario(spark, root))
 
 
+def asset_growth_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Why net assets changed: new funds, closed funds, net flow or the market."""
+    return track_records.asset_growth(build_informe_diario(spark, root))
+
+
 def dashboards_from_stored_gold(spark: SparkSession, root: str) -> DataFrame:
     """Write the two monthly gold tables, then compute every card from them."""
     macro_path, fund_path = new_work_dir(spark, "macro_mensal"), new_work_dir(spark, "fundo_mensal")

@@ -149,3 +149,47 @@ def report_gaps(informe: DataFrame) -> DataFrame:
         (F.col("market_days") - F.col("market") - F.lag("market_days").over(by_fund)).alias("missed_days"),
     )
     return gaps.filter("missed_days > 0")
+
+
+def asset_growth(informe: DataFrame) -> DataFrame:
+    """Split each month's change in net assets per fund type into its causes.
+
+    A fund lives from its first to its last month with known assets, which carry over
+    silent months. What neither new or closed funds nor net flows explain is the
+    market's effect. A fund's type is its newest one.
+    """
+    assets, flow, kind = "vl_patrim_liq", "captacao_liquida", "tp_fundo"
+    newest = "max_by({0}, dt_comptc) filter (where {0} is not null)".format
+    months = informe.groupBy("cnpj_fundo", F.trunc("dt_comptc", "month").alias("ano_mes")).agg(F.expr(newest(assets)).alias(assets), F.sum(flow).alias(flow), F.expr(newest(kind)).alias(kind))
+    fund = Window.partitionBy("cnpj_fundo")
+    so_far, known = fund.orderBy("ano_mes"), F.when(F.col(assets).isNotNull(), F.col("ano_mes"))
+    months = months.select(
+        "ano_mes", assets, flow,
+        F.last(kind, ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias(kind),
+        F.last(assets, ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.min(known).over(fund).alias("first"),
+        F.max(known).over(fund).alias("last"),
+    ).filter("ano_mes between first and last")
+
+    # Only changes are added up, so that silent months need no rows of their own.
+    living = f"""struct(ano_mes, coalesce({assets} - coalesce(before, 0), 0) as change, if(ano_mes = first, {assets}, 0) as new_funds,
+        0 as closed_funds, if(ano_mes > first, coalesce({flow}, 0), 0) as net_flow)"""
+    closed = f"struct(add_months(ano_mes, 1) as ano_mes, -{assets} as change, 0 as new_funds, {assets} as closed_funds, 0 as net_flow)"
+    events = months.select(kind, "last", F.expr(f"inline(if(ano_mes = last, array({living}, {closed}), array({living})))"))
+    parts = "change", "new_funds", "closed_funds", "net_flow"
+    sums = events.groupBy(kind, "ano_mes").agg(F.max("last").alias("last"), *[F.sum(c).cast(DecimalType(38, 6)).alias(c) for c in parts])
+
+    # One row per type and month from here.
+    by_type = Window.partitionBy(kind)
+    in_order = by_type.orderBy("ano_mes")
+    sums = sums.withColumns({"last": F.max("last").over(by_type), "next": F.lead("ano_mes").over(in_order)}).filter("ano_mes <= last")
+    every = sums.withColumn("month", F.explode(F.expr("sequence(ano_mes, add_months(next, -1), interval 1 month)")))
+    every = every.select(kind, F.col("month").alias("ano_mes"), *[F.when(F.col("month") == F.col("ano_mes"), F.col(c)).otherwise(0).cast(DecimalType(38, 6)).alias(c) for c in parts])
+    closing = F.sum("change").over(in_order).cast(DecimalType(38, 6))
+    return every.withColumn("closing_assets", closing).select(
+        kind, "ano_mes",
+        (F.col("closing_assets") - F.col("change")).cast(DecimalType(38, 6)).alias("opening_assets"),
+        "new_funds", "closed_funds", "net_flow",
+        (F.col("change") - F.col("new_funds") + F.col("closed_funds") - F.col("net_flow")).cast(DecimalType(38, 6)).alias("market_effect"),
+        "closing_assets",
+    )

@@ -1,6 +1,7 @@
 """Track records on a few worked rows."""
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
 import pytest
@@ -88,3 +89,41 @@ def test_gaps_equal_a_plain_count(spark):
     market = [d for d in range(40) if (n := sum(d in ds for ds in days.values())) and 10 * n >= sum(ds[0] <= d <= ds[-1] for ds in days.values())]
     expected = [(f, start + dt.timedelta(a), start + dt.timedelta(b), missed) for f, ds in days.items() for a, b in zip(ds, ds[1:]) if (missed := sum(a < d < b for d in market))]
     assert 12 not in market and _rows(T.report_gaps(_informe(spark, *rows))) == sorted(expected, key=repr)
+
+
+def test_asset_growth_equals_a_plain_sum_over_funds(spark):
+    rng = random.Random(5)
+    month = lambda m: day(2023 + m // 12, m % 12 + 1, 1)
+    rows, funds = [], {}
+    for f in range(30):
+        for m in sorted(rng.sample(range(16), rng.randint(1, 8))):
+            for d in sorted(rng.sample(range(28), 2)):
+                row = (f"f{f}", month(m) + dt.timedelta(d), 1, rng.choice([None, rng.randint(1, 99)]), rng.choice([None, rng.randint(-9, 9)]), rng.choice([None, "FI", "FIC"]) if f % 5 else None)
+                rows.append(row)
+                funds.setdefault(f, []).append((m, *row[3:]))
+    rows += [("empty", day(2020, 1, 1), 1, None, 5, "FI"), ("lone", day(2023, 1, 5), 1, 7, 1, "FAPI"), ("late", day(2023, 5, 5), 1, 8, 1, "FAPI")]
+    funds |= {"lone": [(0, 7, 1, "FAPI")], "late": [(4, 8, 1, "FAPI")]}
+    cells = {}
+    for seen in funds.values():
+        known = [m for m, a, _, _ in seen if a is not None]
+        kind = next((k for *_, k in reversed(seen) if k), None)
+        for m in range(known[0], known[-1] + 2) if known else ():
+            at = lambda end: next((a for n, a, _, _ in reversed(seen) if n <= end and a is not None), 0)
+            cell = cells.setdefault(kind, {}).setdefault(m, [0, 0, 0, 0, False])
+            if m > known[-1]:
+                cell[1] += at(m)
+                continue
+            cell[3], cell[4] = cell[3] + at(m), True
+            if m == known[0]:
+                cell[0] += at(m)
+            else:
+                cell[2] += sum(x or 0 for n, _, x, _ in seen if n == m)
+    expected = []
+    for kind, by_month in cells.items():
+        opening, living = 0, [m for m, c in by_month.items() if c[4]]
+        for m in range(min(living), max(living) + 1):
+            new, closed, flow, closing, _ = by_month.get(m, [0] * 5)
+            expected.append((kind, month(m), opening, new, closed, flow, closing - opening - new + closed - flow, closing))
+            opening = closing
+    found = {r[:2]: r[2:] for r in map(tuple, T.asset_growth(_informe(spark, *rows)).collect())}
+    assert found == {r[:2]: r[2:] for r in expected} and ("FAPI", month(2)) in found
