@@ -8,6 +8,8 @@ repeat. Column names are the lower-case report headers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,12 +150,13 @@ def bronze_reports(
     return first.withColumn("ingested_at", run_ts).select(*BRONZE_REPORT_COLUMNS)
 
 
-def restated_fund_months(lines: DataFrame, listing: DataFrame, archives: DataFrame) -> DataFrame:
-    """Fund-months whose return changes if later corrections of prices count.
+def published_days(lines: DataFrame, listing: DataFrame, archives: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bronze's fund-days with their ``kept`` values and the ``latest`` published ones.
 
     Bronze keeps a fund-day's first line. Later lines of the same subclass, in
-    later archives or in an archive's restatement members, may correct its
-    price. Both prices come from one aggregation per fund-day and subclass.
+    later archives or in an archive's restatement members, may correct it: each
+    of ``columns`` has its last non-NULL value there, NULL if there is none. Both
+    come from one aggregation per fund-day and subclass.
     """
     loaded = archive_contents(listing).filter(F.col("status") == "loaded").join(archives.select("archive_path"), "archive_path", "left_semi")
     members = listing.select(F.col("path").alias("archive_path"), F.posexplode("members").alias("position", "member")).filter(F.lower("member").endswith(".csv"))
@@ -166,15 +169,20 @@ def restated_fund_months(lines: DataFrame, listing: DataFrame, archives: DataFra
         archive_order(F.col("archive_path")).alias("archive_period"),
     )
     typed = type_lines(classify_lines(lines.join(F.broadcast(members), ["source_file", "member"]))).filter(F.col("status") == "ok")
-    kept = F.when(F.col("is_first"), F.struct("archive_period", "line_no", "source_file", "vl_quota"))
-    latest = F.when(F.col("vl_quota").isNotNull(), F.struct("archive_period", "position", "line_no", "vl_quota"))
-    by_subclass = typed.groupBy(*REPORT_KEYS, F.coalesce("id_subclasse", F.lit("")).alias("subclass")).agg(F.min(kept).alias("kept"), F.max(latest).alias("latest"))
-    days = (
-        by_subclass.filter(F.col("kept").isNotNull())
-        .groupBy(*REPORT_KEYS)
-        .agg(F.min(F.struct("kept", "subclass", "latest")).alias("first"))
-        .select(*REPORT_KEYS, F.col("first.kept.vl_quota").alias("kept"), F.col("first.latest.vl_quota").alias("corrected"))
+    kept = F.when(F.col("is_first"), F.struct("archive_period", "line_no", "source_file", *columns))
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("archive_period", "position", "line_no", F.col(c).alias("value")))).alias(c) for c in columns]
+    by_subclass = typed.groupBy(*REPORT_KEYS, F.coalesce("id_subclasse", F.lit("")).alias("subclass")).agg(F.min(kept).alias("kept"), *latest)
+    first = by_subclass.filter(F.col("kept").isNotNull()).groupBy(*REPORT_KEYS).agg(F.min(F.struct("kept", "subclass", *columns)).alias("first"))
+    return first.select(
+        *REPORT_KEYS,
+        F.struct(*[F.col(f"first.kept.{c}") for c in columns]).alias("kept"),
+        F.struct(*[F.col(f"first.{c}.value").alias(c) for c in columns]).alias("latest"),
     )
+
+
+def restated_fund_months(lines: DataFrame, listing: DataFrame, archives: DataFrame) -> DataFrame:
+    """Fund-months whose return changes if later corrections of prices count."""
+    days = published_days(lines, listing, archives, ["vl_quota"]).select(*REPORT_KEYS, F.col("kept.vl_quota").alias("kept"), F.col("latest.vl_quota").alias("corrected"))
     months = days.groupBy("cnpj_fundo", month_start("dt_comptc").alias("ano_mes")).agg(
         *[F.min_by(c, "dt_comptc").alias(f"{c}_first") for c in ("kept", "corrected")],
         *[F.max_by(c, "dt_comptc").alias(f"{c}_last") for c in ("kept", "corrected")],
