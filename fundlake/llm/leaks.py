@@ -85,7 +85,7 @@ def latent_space(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         return np.zeros((FEATURES, RANK), np.float32)
     weight = np.log1p(sums[-1][0] / (1 + sums[SKETCH_ROWS]))
     _, _, basis = np.linalg.svd(np.stack([sums[i] for i in range(SKETCH_ROWS)]) * weight, full_matrices=False)
-    return (basis[:RANK].T * weight[:, None]).astype(np.float32)
+    return (basis[:RANK].T * weight[:, None]).astype(np.float32, order="C")
 
 
 def _common(a: list[int], b: list[int]) -> int:
@@ -133,7 +133,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, space, vectors, owner, items, answers, ids = shared.value
-        lengths = np.array(list(map(len, items)))
+        lengths, distinct = np.array(list(map(len, items))), list(map(set, items))
         member = np.zeros((len(items), FEATURES), bool)
         for row, item in zip(member, items):
             row[vocabulary.find(np.array(item, np.uint64))[1]] = True
@@ -147,16 +147,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 begins = np.flatnonzero(np.diff(half, prepend=-1))
                 latent = np.zeros((start[-1] + 1, RANK), np.float32)
                 # First words of all halves, then second ones: far faster than half by half.
-                sizes, sums = np.diff(begins, append=len(half)), space[feature[begins]]
+                # The halves with most words come first, so each step adds to the top rows.
+                sizes = np.diff(begins, append=len(half))
+                begins = begins[np.argsort(-sizes, kind="stable")]
+                sums = space.take(feature[begins], axis=0)
                 for nth in range(1, sizes.max()):
-                    longer = np.flatnonzero(sizes > nth)
-                    sums[longer] += space[feature[begins[longer] + nth]]
+                    longer = begins[: np.count_nonzero(sizes > nth)]
+                    sums[: len(longer)] += space.take(feature[longer + nth], axis=0)
                 latent[half[begins]] = sums
                 inner = np.ones(start[-1], bool)
                 inner[start[1:][start[1:] > 0] - 1] = False
                 latent[:-1][inner] += latent[1:][inner]
                 latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-                passage, piece = np.nonzero(latent[:-1] @ vectors.T >= COSINE)
+                passage, piece = np.divmod(np.flatnonzero(latent[:-1] @ vectors.T >= COSINE), max(1, len(vectors)))
                 passage, item = np.divmod(np.unique(passage * len(items) + owner[piece]), max(1, len(items)))
                 begin = np.searchsorted(half, passage)
                 size = np.searchsorted(half, passage + 1 + inner[passage]) - begin
@@ -165,13 +168,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 likely = hits >= SHARED * np.minimum(size, COVERED * lengths[item])
                 passage, item = passage[likely], item[likely]
                 text = np.searchsorted(start, passage, "right") - 1
+                all_words, bounds = word.tolist(), first.tolist()
                 for p, k, t in zip(passage.tolist(), item.tolist(), text.tolist()):
                     if (t, k) in found:
                         continue
-                    own, here = items[k], int(first[t]) + (p - int(start[t])) * HALF
-                    near = word[max(int(first[t]), here - len(own)) : min(int(first[t + 1]), here + 2 * HALF + len(own))].tolist()
+                    own, here = items[k], bounds[t] + (p - int(start[t])) * HALF
+                    near = all_words[max(bounds[t], here - len(own)) : min(bounds[t + 1], here + 2 * HALF + len(own))]
                     # Words that occur at all bound the subsequence from above.
-                    if len(own) and len(set(own) & set(near)) >= 0.5 * len(set(own)):
+                    if own and len(distinct[k].intersection(near)) >= 0.5 * len(distinct[k]):
                         covered = _common(own, near) / len(own)
                         if covered >= COVERED and _common(answers[k], near) >= ANSWER_COVERED * len(answers[k]):
                             found[t, k] = covered
