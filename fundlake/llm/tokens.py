@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -50,14 +51,20 @@ ENCODED_BYTES = 4 << 20
 
 INDEX = "doc_id long, file string, offset long, length long, n_tokens long, start_in_file long, part int, dictionary_hash string"
 _WHITE = r"[\s\x0B\x{85}\pZ]"
+#: Marks a piece that follows the one before it without a space.
+_INNER = "\x01"
+#: Where a sign ends a word. Apostrophes may start an ending instead, as in "it's".
+_END_OF_WORD = r"([A-Za-zÀ-ÖØ-öø-ſ])([!-&(-/:-@\[-`{-~])"
+_PLAIN = re.compile(" ?[A-Za-z]+").fullmatch
 
 
 class WordEncoder:
     """Encodes many texts at once, tokenizing each distinct word only once.
 
-    Byte-level BPE never merges across a space that starts a word, so where
-    every white space stands alone, a text's ids are those of its words in
-    turn. Texts with other white space go to the tokenizer whole.
+    Byte-level BPE never merges across a space that starts a word, a line break
+    or the sign after a word, so where every white space stands alone, a text's
+    ids are those of these pieces in turn. Signs apart, far fewer words are new.
+    Texts with other white space or special tokens go to the tokenizer whole.
     """
 
     def __init__(self, path: str):
@@ -66,33 +73,37 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
         self.model = self.tokenizer.model
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsplit = "|".join([f"{_WHITE}{_WHITE}", f"^{_WHITE}", f"{_WHITE}$", _INNER, *special])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _of_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it."""
-        found = list(map(self.known.get, words))
+    def _of_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece: as it is after ``_INNER``, else with a space before it."""
+        found = list(map(self.known.get, pieces))
         new = [i for i, ids in enumerate(found) if ids is None]
+        texts = [pieces[i][1:] if pieces[i][:1] == _INNER else " " + pieces[i] for i in new]
         # Plain letters are one piece of the byte-level split, so they need only its merges.
-        plain = [i for i in new if words[i].isascii() and words[i].isalpha()]
-        other = [i for i in new if not (words[i].isascii() and words[i].isalpha())]
-        merged = [array("I", [t.id for t in self.model.tokenize("Ġ" + words[i])]).tobytes() for i in plain]
-        for i, ids in zip(plain + other, merged + self._ids([" " + words[i] for i in other])):
-            found[i] = ids
-            if len(self.known) < REMEMBERED_WORDS:
-                self.known[words[i]] = ids
+        plain = list(map(bool, map(_PLAIN, texts)))
+        others = iter(self._ids([text for text, is_plain in zip(texts, plain) if not is_plain]))
+        tokenize = self.model.tokenize
+        for i, text, is_plain in zip(new, texts, plain):
+            found[i] = array("I", [t.id for t in tokenize(text.replace(" ", "Ġ"))]).tobytes() if is_plain else next(others)
+        room = max(0, REMEMBERED_WORDS - len(self.known))
+        self.known.update((pieces[i], found[i]) for i in new[:room])
         return found
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         texts = texts.fill_null("")
-        whole = pc.match_substring_regex(texts, f"{_WHITE}{_WHITE}|^{_WHITE}|{_WHITE}$")
-        pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        whole = pc.match_substring_regex(texts, self.unsplit)
+        lines = pc.replace_substring(pc.if_else(whole, "", texts), "\n", f" {_INNER}\n {_INNER}")
+        pieces = pc.split_pattern(pc.replace_substring_regex(lines, _END_OF_WORD, rf"\1 {_INNER}\2"), " ")
         first = np.asarray(pieces.offsets)[:-1] - pieces.offsets[0].as_py()
         words = pieces.flatten().dictionary_encode()
         # A text's first piece has no space before it, so it gets an entry of its own.
         openings = pc.if_else(whole, texts, pieces.flatten().take(pa.array(first)))
-        entries = self._of_words(words.dictionary.to_pylist()) + self._ids(openings.to_pylist())
+        entries = self._of_pieces(words.dictionary.to_numpy(zero_copy_only=False).tolist()) + self._ids(openings.to_pylist())
         entry = np.array(words.indices)
         entry[first] = len(words.dictionary) + np.arange(len(first))
         length = np.array(list(map(len, entries))) // 4

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +45,18 @@ def test_token_store_round_trip(spark, tmp_path):
     assert [r.doc_id for r in one] == [5]
 
 
+def test_encoding_pieces_equals_encoding_whole_texts():
+    rng = random.Random(5)
+    signs = ["'", "'s", "'ll", ",", ".", "%%%", "<|endoftext|>", "|>", "\n", " ", "\t", "\x01", "\x1c", "\u00a0", "\u0301", "é", "ñ", "ß", "×", "ª", "²", "12", "a", "The", "word", "Wort", "ЖЗ", "中文", "🙂", "_", "-"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(20_000)]
+    texts += [" ".join(rng.choices(["it's", "end.\nNext", "señor,", "x<|endoftext|>,", "a's.", "(b)", "1,000", "'quoted'"], k=8)) for _ in range(2_000)]
+    encoder = tokens.WordEncoder(_tokenizer())
+    for _ in range(2):  # the second time from memory
+        got = encoder.encode(pa.array([*texts, None]))
+        want = encoder.tokenizer.encode_batch([*texts, ""], add_special_tokens=False)
+        assert [ids.tolist() for ids in got] == [e.ids for e in want]
+
+
 def test_empty_tables(spark, tmp_path):
     none = _documents(spark, ["a"]).filter("false")
     tokens.write_store(none, f"file://{tmp_path}/store", _tokenizer())
