@@ -32,9 +32,7 @@ FORMATS = {
 #: Runs that may be personal: long numbers with separators, words with an @, quoted keys.
 CANDIDATE = r"(?<![0-9])[+(]?[0-9](?:[ ().-]{0,2}[0-9]){7,30}+|(?<!\S)[^\s@]{1,64}@[^\s@]{3,255}+|(?<=[\"'])[A-Za-z0-9+/_=-]{20,200}+(?=[\"'])"
 CONTEXT = 24
-#: Candidates that train the trees, those with the smallest hashes, and the precision
-#: that the threshold must reach on the held-back fifth of them.
-TRAINING_ROWS = 20_000
+#: The precision that the threshold must reach on the held-back fifth of the candidates.
 PRECISION = 0.9
 FEATURES = {
     "length": "length(value)",
@@ -90,27 +88,30 @@ def fixed_formats(documents: DataFrame) -> DataFrame:
 def judged_candidates(found: DataFrame) -> DataFrame:
     """Candidates beyond the fixed formats that the trees take for personal data.
 
-    Without candidates of both sorts to learn from, none are.
+    All candidates count: those with equal features are one row for the trees, weighted by
+    their number. Without candidates of both sorts to learn from, none are taken.
     """
     each = found.select("row", "base", F.explode("candidates").alias("c")).select(
         "row", "c.start", "c.end", "c.value", "c.before", F.expr("exists(base, b -> b.start < c.end and c.start < b.end)").cast("double").alias("label")
     )
     each = staged(each.select("row", "start", "end", "label", F.expr("contains(value, '@')").alias("mail"), *(F.expr(f"double({rule})").alias(name) for name, rule in FEATURES.items())), "candidates")
-    drawn = each.withColumn("draw", F.xxhash64("row", "start")).orderBy("draw").limit(TRAINING_ROWS)
-    drawn = staged(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(drawn).select("features", "label", "draw"), "drawn")
-    fitted, held_back = drawn.filter("pmod(draw, 5) > 0"), drawn.filter("pmod(draw, 5) = 0")
+    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    held = (F.pmod(F.xxhash64("row", "start"), F.lit(5)) == 0).alias("held")
+    alike = staged(each.groupBy(*FEATURES, "label", held).agg(F.count("*").cast("double").alias("weight")), "alike")
+    alike = assemble.transform(alike).select("features", "label", "held", "weight")
+    fitted, held_back = alike.filter("not held"), alike.filter("held")
     none = each.filter("false").select("row", F.lit("").alias("kind"), "start", "end")
     if fitted.select("label").distinct().count() < 2:
         return none
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5, maxMemoryInMB=64).fit(fitted)
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=5, maxMemoryInMB=64, weightCol="weight").fit(fitted)
     score = vector_to_array("probability")[1]
-    bins = model.transform(held_back).groupBy(F.floor(score * 50).alias("bin")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("bin")).collect()
+    bins = model.transform(held_back).groupBy(F.floor(score * 50).alias("bin")).agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).orderBy(F.desc("bin")).collect()
     threshold, right, n = 1.01, 0.0, 0
     for b in bins:
         right, n = right + b.right, n + b.n
         if right >= PRECISION * n:
             threshold = b.bin / 50
-    scored = model.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(each.filter("label = 0")))
+    scored = model.transform(assemble.transform(each.filter("label = 0")))
     kind = F.when(F.col("mail"), "email").when((F.col("letters") > 0), "key").when(F.col("plus") > 0, "phone").otherwise("number")
     return scored.filter(score >= threshold).select("row", kind.alias("kind"), "start", "end")
 

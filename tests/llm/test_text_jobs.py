@@ -294,3 +294,20 @@ def test_personal_data_by_plain_rules(spark):
     # The second card number fails its check, so it is no card, but the trees report it as a number.
     assert spans[:5] == ["email:7:24,email:24:31", "ip:3:13", "card:5:24,number:26:45", "phone:5:22", ""]
     assert [(rows[i].n_email, rows[i].n_ip, rows[i].n_card, rows[i].n_phone) for i in range(6)] == [(2, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+
+
+def test_personal_data_trees_learn_from_all_candidates(spark, monkeypatch):
+    weights, fit = [], personal.GBTClassifier.fit
+
+    def weighing(self, rows):
+        weights.append(rows.agg({self.getWeightCol(): "sum"}).first()[0])
+        return fit(self, rows)
+
+    monkeypatch.setattr(personal.GBTClassifier, "fit", weighing)
+    # Numbers made up for the test; every other one counts as a card.
+    found = spark.range(25_000).selectExpr(
+        "id as row", "filter(array(struct(0 as start, 16 as end, 'card' as kind, 2 as place)), b -> id % 2 = 0) as base",
+        "array(struct(0 as start, 16 as end, lpad(string(id), 16, if(id % 2 = 0, '4', '4-')) as value, '' as before)) as candidates",
+    )
+    personal.judged_candidates(found)
+    assert 19_500 < weights[0] < 20_500
