@@ -3,12 +3,11 @@ classifier of next-month net outflows."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.jobs import layers
@@ -99,15 +98,23 @@ def train_outflow_model(train: DataFrame):
     return Pipeline(stages=[feats, scale, lr]).fit(train)
 
 
+def outflow_probability(model: PipelineModel) -> Column:
+    """The fitted model as a plain expression of the features: tasks get numbers, not the model."""
+    _, scale, lr = model.stages
+    fitted = zip(FLOW_FEATURES, scale.mean.toArray().tolist(), scale.std.toArray().tolist(), lr.coefficients.toArray().tolist(), strict=True)
+    margin = sum(((F.col(name) - mean) / std * weight for name, mean, std, weight in fitted if std), F.lit(lr.intercept))
+    return 1 / (1 + F.exp(-margin))
+
+
 def net_outflow_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of next-month net outflow per fund-month."""
     train, test = held_out(_materialized(outflow_examples(layers.fundo_mensal(spark, root))))
     model = train_outflow_model(train)
-    scored = model.transform(test)
-    return scored.select(
+    p = outflow_probability(model)
+    return test.select(
         "cnpj_fundo",
         "ano_mes",
         F.col("label").cast("int").alias("label"),
-        F.col("prediction").cast("int").alias("prediction"),
-        vector_to_array("probability")[1].alias("p_outflow"),
+        (p > 0.5).cast("int").alias("prediction"),
+        p.alias("p_outflow"),
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fundlake.jobs import analytics
@@ -20,9 +21,13 @@ def test_outflows_that_persist_are_predicted(spark):
     examples = analytics.outflow_examples(spark.createDataFrame(rows, MONTHS))
     assert examples.filter("ano_mes = '2022-01-01'").agg(F.max("months")).first()[0] == 1
     train, test = analytics.held_out(examples)
-    scored = analytics.train_outflow_model(train).transform(test)
+    model = analytics.train_outflow_model(train)
+    scored = model.transform(test)
     right, share = scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")), F.avg("label")).first()
     assert right > max(share, 1 - share) + 0.1
+    plain = scored.select(analytics.outflow_probability(model).alias("p"), vector_to_array("probability")[1].alias("want"))
+    assert plain.filter("abs(p - want) > 1e-9").isEmpty()
+    assert "UDF" not in test.select(analytics.outflow_probability(model))._jdf.queryExecution().toString()
 
 
 def test_calm_and_restless_funds_form_groups(spark):
