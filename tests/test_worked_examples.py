@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.functions.decimal_math import net_flow
+from fundlake.jobs import ingest
 from fundlake.jobs.params import RunParams
 from fundlake.plans import dashboards, funds, macro, registry, report_lines, series
 from fundlake.quality import checks
@@ -134,6 +135,16 @@ def test_lost_values_by_reason(spark):
     ]
 
 
+def test_lost_values_take_one_pass_over_the_lines(spark, tmp_path):
+    lines = _df(spark, LINES, *[_line(i, "1", "N/D", None, "1", "1", "1") for i in range(50)])
+    condensed = report_lines.condensed_values(report_lines.measure_values(lines))
+    assert condensed.count() == 5 + 50
+    lines.write.parquet(f"{tmp_path}/fund_daily_reports.parquet")
+    counts = ingest.lost_measure_values(spark, str(tmp_path))
+    assert not [file for file in counts.inputFiles() if "fund_daily_reports" in file]
+    assert _rows(counts) == _rows(report_lines.lost_value_counts(condensed)) == _rows(report_lines.lost_value_counts(report_lines.measure_values(lines)))
+
+
 def test_column_checks_count_failures(spark):
     df = _df(spark, "k string, v string", ("a", "S"), ("a", "s"), ("b", "X"), (None, None), ("c", "X"))
     assert _rows(checks.check_not_null(df, ["k", "v"])) == [("k", 1, 5, "fail"), ("v", 1, 5, "fail")]
