@@ -27,3 +27,9 @@ def test_typed_lines_are_not_sorted_before_the_shuffle(spark):
     df = report_lines.parse_measures(_lines(spark))
     assert "Sort" not in _plan(df).rsplit("Exchange hashpartitioning", 1)[1]
     assert df.count() == 3
+
+
+def test_bronze_lines_are_not_sorted_before_the_shuffle(spark):
+    df = report_lines.bronze_reports(_lines(spark), F.localtimestamp())
+    assert "Sort" not in _plan(df).rsplit("Exchange hashpartitioning", 1)[1]
+    assert {(r.cnpj_fundo, str(r.vl_quota), r.source_url) for r in df.collect()} == {("11", "1.50000000", "a.zip"), ("22", "2.00000000", "b.zip")}
