@@ -1,5 +1,7 @@
 """How report lines are grouped: one shuffle, and no sort of what a task reads."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from fundlake.plans import report_lines
@@ -33,3 +35,9 @@ def test_bronze_lines_are_not_sorted_before_the_shuffle(spark):
     df = report_lines.bronze_reports(_lines(spark), F.localtimestamp())
     assert "Sort" not in _plan(df).rsplit("Exchange hashpartitioning", 1)[1]
     assert {(r.cnpj_fundo, str(r.vl_quota), r.source_url) for r in df.collect()} == {("11", "1.50000000", "a.zip"), ("22", "2.00000000", "b.zip")}
+
+
+def test_duplicate_audit_shuffles_each_line_once(spark):
+    df = report_lines.duplicate_report_audit(_lines(spark))
+    assert "Expand" not in _plan(df) and _plan(df).count("Exchange") == 1
+    assert [tuple(r) for r in df.collect()] == [("11", dt.date(2023, 1, 2), 2, 2, "a.zip", "b.zip")]
