@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fundlake.plans import report_lines
+from fundlake.sinks.tables import read_table, replace_partitions
 
 COLUMNS = ["source_file", "member", "line_no", "cnpj_fundo", "dt_comptc", "vl_quota", "archive_period"]
 
@@ -41,3 +42,12 @@ def test_duplicate_audit_shuffles_each_line_once(spark):
     df = report_lines.duplicate_report_audit(_lines(spark))
     assert "Expand" not in _plan(df) and _plan(df).count("Exchange") == 1
     assert [tuple(r) for r in df.collect()] == [("11", dt.date(2023, 1, 2), 2, 2, "a.zip", "b.zip")]
+
+
+def test_years_can_be_replaced_without_a_shuffle(spark, tmp_path):
+    path = str(tmp_path / "days")
+    days = spark.range(800).select("id", F.date_add(F.lit(dt.date(2022, 1, 1)), F.col("id").cast("int")).alias("day"))
+    replace_partitions(spark, days, path, "day", whole=True, rebalance=False)
+    replace_partitions(spark, days.filter("year(day) = 2023").withColumn("id", -F.col("id")), path, "day", rebalance=False)
+    stored = read_table(spark, path)
+    assert stored.count() == 800 and stored.filter("id < 0").count() == 365
