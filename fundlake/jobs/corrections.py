@@ -38,12 +38,13 @@ def corrected_rows(bronze: DataFrame, published: DataFrame) -> DataFrame:
 def replace_rows(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Put ``rows`` in the place of a stored table's rows of the same fund-days.
 
-    Only the years that ``rows`` fall in are read and rewritten, all at once.
+    Only the years that ``rows`` fall in are read and rewritten, all at once, by the
+    tasks that join them.
     """
     years = rows.select(F.year("dt_comptc").alias("year")).distinct()
     stored = read_table(spark, path).join(F.broadcast(years), "year", "left_semi").drop("year")
     kept = stored.join(rows.select(*REPORT_KEYS), REPORT_KEYS, "left_anti")
-    replace_partitions(spark, kept.unionByName(rows.select(*stored.columns)), path, "dt_comptc")
+    replace_partitions(spark, kept.unionByName(rows.select(*stored.columns)), path, "dt_comptc", rebalance=False)
 
 
 def apply_corrections(spark: SparkSession, layout: Layout, root: str, p: RunParams = DEFAULT_RUN) -> DataFrame:

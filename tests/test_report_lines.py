@@ -44,6 +44,16 @@ def test_duplicate_audit_shuffles_each_line_once(spark):
     assert [tuple(r) for r in df.collect()] == [("11", dt.date(2023, 1, 2), 2, 2, "a.zip", "b.zip")]
 
 
+def test_published_lines_are_shuffled_once_and_as_lines(spark):
+    listing = spark.createDataFrame([("inf_diario_fi_202301.zip", ["a.csv", "b.csv"])], "path string, members array<string>")
+    lines = _lines(spark).drop("archive_period").withColumns({"source_file": F.lit("inf_diario_fi_202301.zip"), "id_subclasse": F.lit(None).cast("string")})
+    days = report_lines.published_days(lines, listing, listing.select(F.col("path").alias("archive_path")), ["vl_quota"])
+    plan = _plan(days)
+    assert plan.count("Exchange hashpartitioning(cnpj_fundo") == 1
+    assert "Aggregate" not in plan.rsplit("Exchange hashpartitioning(cnpj_fundo", 1)[1].split("BroadcastExchange")[0]
+    assert [(r.cnpj_fundo, str(r.kept.vl_quota), str(r.latest.vl_quota)) for r in days.collect()] == [("11", "1.50000000", "1.70000000")]
+
+
 def test_years_can_be_replaced_without_a_shuffle(spark, tmp_path):
     path = str(tmp_path / "days")
     days = spark.range(800).select("id", F.date_add(F.lit(dt.date(2022, 1, 1)), F.col("id").cast("int")).alias("day"))
