@@ -40,6 +40,13 @@ def test_refresh_of_missing_empty_and_quiet_targets(spark, tmp_path):
     assert read_table(spark, empty).agg(F.max("dt_comptc")).first()[0] == dt.date(2024, 2, 19)
 
 
+def test_a_refresh_stores_rows_where_they_are_read(spark, tmp_path):
+    path = str(tmp_path / "t")
+    refresh_informe(spark, path, _days(spark, 4000).coalesce(3))
+    stored = read_table(spark, path)
+    assert stored.count() == 4000 and len(stored.inputFiles()) == 3
+
+
 def test_a_failed_refresh_keeps_the_table(spark, tmp_path):
     path, rows = str(tmp_path / "t"), _days(spark, 20)
     overwrite_table(rows, path)
