@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.session import new_work_dir, ship_packages
 
 #: Text bytes handled at once inside a task; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
