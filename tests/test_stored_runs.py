@@ -6,10 +6,11 @@ import zipfile
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.jobs import refresh
+from fundlake.jobs import backfill, refresh
 from fundlake.jobs.params import DEFAULT_RUN
 from fundlake.plans import funds
 from fundlake.sinks import tables
@@ -135,6 +136,17 @@ def test_late_archives_reach_gold_even_after_a_stop(spark, tmp_path, monkeypatch
         assert [(int(q), prev and int(prev)) for _, q, prev in days] == list(zip(prices, [None, *prices]))
 
 
+def test_rows_of_a_long_archive_are_read_by_several_tasks(spark, tmp_path):
+    # An archive made up for the test; its numbers hardly repeat.
+    days = "".join(f"FI;{i};2024-01-02;{i * 7919}.{i * 104729 % 10**9}\n" for i in range(800_000))
+    with zipfile.ZipFile(tmp_path / "a.zip", "w", zipfile.ZIP_DEFLATED, compresslevel=1) as z:
+        z.writestr("a.csv", f"TP_FUNDO;CNPJ_FUNDO;DT_COMPTC;VL_QUOTA\n{days}")
+    stage = tmp_path / "stage"
+    rows, errors = backfill._scanned(spark, str(tmp_path), ["a.zip"], str(stage))
+    assert rows.count() == 800_000 and errors.isEmpty()
+    assert max(pq.ParquetFile(f).num_row_groups for f in stage.glob("*.parquet")) > 1
+
+
 def test_no_damaged_byte_escapes_as_an_error(tmp_path):
     # One small archive made up for the test, damaged at every byte in turn.
     _archive(str(tmp_path), "202401", [f"FI;{i};2024-01-02;1;10;1;1;0;3" for i in range(40)])
